@@ -1,0 +1,18 @@
+"""Reference SQL of the named queries, one file per query, for DuckDB.
+
+Each file states what its query returns, over the deployment's tables
+registered as views under their own names. Tests run both and compare.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def load_sql() -> dict[str, str]:
+    """Query name -> SQL text, for every ``<name>.sql`` in this package."""
+    out = {}
+    for entry in resources.files(__name__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[: -len(".sql")]] = entry.read_text(encoding="utf-8")
+    return dict(sorted(out.items()))
