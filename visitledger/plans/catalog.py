@@ -20,7 +20,7 @@ from visitledger.plans import report as report_plan
 from visitledger.plans.params import ReportParams
 from visitledger.schema import DEFAULT_KPI_START, DEFAULT_RUN_TIME, FEED_SCHEMA
 from visitledger.session import run_folder
-from visitledger.sources import tables
+from visitledger.sources import blobs, tables
 from visitledger.sources.store import StoredFactTable
 
 PARAMS = ReportParams()
@@ -364,3 +364,38 @@ def refresh_dashboard(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_rankings(spark: SparkSession, folder: str) -> DataFrame:
     return report_plan.refresh_rankings(spark, _saved_detail(spark, folder), 20)
+
+
+# ---------------------------------------------------------------- raw feed files
+
+
+def _blobs(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.read_feed_blobs(spark, folder)
+
+
+def file_dialect_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return blobs.file_dialect_profile(_blobs(spark, folder))
+
+
+def scan_delimited(spark: SparkSession, folder: str) -> DataFrame:
+    return blobs.scan_delimited(_blobs(spark, folder))
+
+
+def scan_lossy_decode(spark: SparkSession, folder: str) -> DataFrame:
+    return blobs.scan_lossy_decode(_blobs(spark, folder))
+
+
+def scan_multi_source(spark: SparkSession, folder: str) -> DataFrame:
+    return blobs.scan_multi_source(_blobs(spark, folder))
+
+
+def ingest_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    return blobs.ingest_manifest(_blobs(spark, folder))
+
+
+def trim_headers(spark: SparkSession, folder: str) -> DataFrame:
+    return blobs.trim_headers(_blobs(spark, folder))
+
+
+def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
+    return blobs.conform_schema(_blobs(spark, folder))
