@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitledger.functions.text import normal_form
-from visitledger.session import checkpoint_root
+from visitledger.session import materialize
 
 # Largest map, in entries, that is broadcast to every task.
 MAP_BROADCAST_ROWS = 1_000_000
@@ -90,8 +90,7 @@ def resolve_map_chains(mapping: DataFrame) -> DataFrame:
     path, so the loop ends after at most as many steps as there are entries.
     """
     entries = map_entries(mapping).filter(~F.col("ambiguous")).select("chave", "Para")
-    checkpoint_root(mapping.sparkSession)
-    entries = _maybe_broadcast(entries.checkpoint(eager=True))
+    entries = _maybe_broadcast(materialize(entries, "map-entries"))
     lookup = entries.select(F.col("chave").alias("_next"), F.col("Para").alias("_target"))
     state = entries.select(
         "chave",
@@ -121,5 +120,5 @@ def resolve_map_chains(mapping: DataFrame) -> DataFrame:
             advance.alias("_active"),
         )
         if step % CHAIN_CHECKPOINT_EVERY == 0:
-            state = state.checkpoint(eager=True)
+            state = materialize(state, "map-chains")
     return state.select("chave", "final", F.col("passos").cast("int"), "ciclo")

@@ -93,10 +93,15 @@ def width_violations(staged: DataFrame) -> DataFrame:
     return staged.filter(too_long)
 
 
-def check_constraints(staged: DataFrame) -> None:
-    """Raise LoadRejected when a staged key repeats or a text is too long."""
+def check_constraints(staged: DataFrame, keys_unique: bool = False) -> None:
+    """Raise LoadRejected when a staged key repeats or a text is too long.
+
+    ``keys_unique`` skips the key check for batches built by keep-last.
+    """
     if not width_violations(staged).isEmpty():
         raise LoadRejected("a staged text exceeds the stored column width")
+    if keys_unique:
+        return
     dups = staged.groupBy(*KEY_COLUMNS).count().filter(F.col("count") > 1)
     if not dups.isEmpty():
         raise LoadRejected("a natural key occurs more than once in the batch")
@@ -143,19 +148,22 @@ def merge_rows(target: DataFrame, batch: DataFrame, run_time: dt.datetime) -> Da
 
 
 def assign_surrogate_ids(rows: DataFrame, start_after: int, buckets: int | None = None) -> DataFrame:
-    """Give every row a distinct Id above ``start_after``, deterministically."""
+    """Give every row a distinct Id above ``start_after``, deterministically.
+
+    Rows are hashed into buckets; a bucket's offset is the number of rows in
+    the buckets before it (a running sum over at most ``buckets`` counts),
+    and rows are numbered by key within their bucket. The counts and the
+    numbering share one shuffle of the rows.
+    """
     spark = rows.sparkSession
     buckets = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     bucket = F.pmod(F.xxhash64(*KEY_COLUMNS), F.lit(buckets)).cast("int")
     with_bucket = rows.withColumn("_bucket", bucket)
-    counts = sorted((r["_bucket"], r["count"]) for r in with_bucket.groupBy("_bucket").count().collect())
-    offsets, running = [], start_after
-    for b, n in counts:
-        offsets.append((b, running))
-        running += n
-    if not offsets:
-        return rows.withColumn("Id", F.lit(None).cast("bigint"))
-    offsets_df = F.broadcast(spark.createDataFrame(offsets, "_bucket int, _offset bigint"))
+    counts = with_bucket.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
+    offsets_df = F.broadcast(
+        counts.select("_bucket", (F.lit(start_after) + F.coalesce(before, F.lit(0))).cast("bigint").alias("_offset"))
+    )
     order = [F.col(k).asc_nulls_first() for k in KEY_COLUMNS]
     place = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
     return (

@@ -5,8 +5,8 @@ feed -> report cleaning -> period and allow-list filters -> keep-last dedup
 the dedup, so an excluded later record never displaces an earlier kept one.
 The plan has one wide shuffle (the dedup aggregation) plus the dimension
 join; the percentile needs several passes, so the joined rows are
-checkpointed to the shared checkpoint folder first, which also cuts the
-lineage.
+written to the shared checkpoint folder first and read back, which also
+cuts the lineage.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from visitledger.operators.dedup import dedup_keep_last
 from visitledger.operators.enrich import enrich_dimension, exact_percentile, flag_high_value
 from visitledger.operators.filters import filter_allow_lists, filter_period
 from visitledger.plans.params import ReportParams
-from visitledger.session import checkpoint_root
+from visitledger.session import materialize as write_and_read
 
 # Columns of the published detail.
 DETAIL_COLUMNS = [
@@ -43,23 +43,26 @@ DETAIL_COLUMNS = [
 DETAIL_PROVENANCE = ["file_name", "line_no", "source"]
 
 
-def filtered_feed(feed: DataFrame, params: ReportParams) -> DataFrame:
-    """Cleaned feed records kept by the period and allow-list filters."""
-    cleaned = clean_report(feed)
+def filter_cleaned(cleaned: DataFrame, params: ReportParams) -> DataFrame:
+    """Cleaned records kept by the period and allow-list filters."""
     in_period = filter_period(cleaned, params.period_start, params.period_end)
     return filter_allow_lists(in_period, params.states, params.categories)
 
 
+def filtered_feed(feed: DataFrame, params: ReportParams) -> DataFrame:
+    """Cleaned feed records kept by the period and allow-list filters."""
+    return filter_cleaned(clean_report(feed), params)
+
+
 def enriched_visits(feed: DataFrame, dimension: DataFrame, params: ReportParams) -> DataFrame:
     """Deduplicated, segment-enriched visits, before the high-value flag."""
     deduped = dedup_keep_last(filtered_feed(feed, params))
     return enrich_dimension(deduped, dimension)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write a DataFrame to the shared checkpoint folder and cut its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "detail") -> DataFrame:
+    """Write a DataFrame to the shared checkpoint folder and read it back."""
+    return write_and_read(df, name)
 
 
 def flagged_detail(enriched: DataFrame) -> tuple[DataFrame, Decimal]:

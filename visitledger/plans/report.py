@@ -13,14 +13,20 @@ import datetime as dt
 from dataclasses import dataclass
 from decimal import ROUND_HALF_UP, Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from visitledger.functions.dates import parse_report_date
-from visitledger.functions.numbers import report_number
 from visitledger.operators import reports
+from visitledger.operators.clean import (
+    clamp_negatives,
+    coerce_numeric,
+    impute_revenue,
+    project_for_storage,
+    trim_strings,
+    with_report_date,
+)
 from visitledger.operators.dedup import feed_read_order
 from visitledger.operators.enrich import enrich_dimension
 from visitledger.operators.filters import parse_bound
@@ -28,7 +34,7 @@ from visitledger.operators.store import check_constraints, store_batch
 from visitledger.plans.detail import (
     DETAIL_COLUMNS,
     DETAIL_PROVENANCE,
-    filtered_feed,
+    filter_cleaned,
     flagged_detail,
     materialize,
     publish_columns,
@@ -98,17 +104,29 @@ def _overwrite(df: DataFrame, folder: str, name: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(table(folder, name))
 
 
-def feed_counters(feed: DataFrame) -> dict:
-    """Files read and the quality counters, in one pass over the raw feed."""
-    date_ok = parse_report_date("Data").isNotNull()
-    row = feed.agg(
-        F.count_distinct("file_name").alias("files"),
+def observed_clean(feed: DataFrame, observation: Observation) -> DataFrame:
+    """Report-path cleaning that records the quality counters as it runs.
+
+    The counters are collected by ``observe`` on the parsed rows, before the
+    invalid dates are dropped and before any filter, so they cost no extra
+    pass over the feed; they are available once the plan has run.
+    """
+    parsed = coerce_numeric(with_report_date(feed))
+    date_ok = F.col("Data").isNotNull()
+    counted = parsed.observe(
+        observation,
         F.count(F.lit(1)).alias("rows"),
         F.count_if(~date_ok).alias("invalid"),
-        F.count_if(date_ok & (report_number("Qtde") < 0)).alias("neg_qtde"),
-        F.count_if(date_ok & (report_number("PrecoUnitario") < 0)).alias("neg_preco"),
-    ).first()
-    return row.asDict()
+        F.count_if(date_ok & (F.col("Qtde") < 0)).alias("neg_qtde"),
+        F.count_if(date_ok & (F.col("PrecoUnitario") < 0)).alias("neg_preco"),
+    )
+    cleaned = impute_revenue(clamp_negatives(trim_strings(counted)))
+    return cleaned.filter(date_ok)
+
+
+def files_read(feed: DataFrame) -> int:
+    """Distinct feed files, from the file-name column alone."""
+    return feed.select("file_name").distinct().count()
 
 
 def deduplicated(filtered: DataFrame) -> tuple[DataFrame, int, int]:
@@ -157,11 +175,9 @@ def audit_pairs(audit: DataFrame) -> DataFrame:
 
 def merge_detail(detail: DataFrame, store: StoredFactTable, run_time: dt.datetime) -> int:
     """Merge the saved detail into the stored fact; returns rows staged."""
-    from visitledger.operators.clean import project_for_storage
-
     staged = project_for_storage(detail, keep=DETAIL_PROVENANCE)
     batch = materialize(store_batch(staged, feed_read_order()))
-    check_constraints(batch)
+    check_constraints(batch, keys_unique=True)
     store.merge(batch, run_time)
     return batch.count()
 
@@ -205,8 +221,10 @@ def refresh_all(
 ) -> RefreshResult:
     """Full report refresh into ``folder``; merges into ``store`` when given."""
     spark = feed.sparkSession
-    counters = feed_counters(feed)
-    deduped, entering, leaving = deduplicated(filtered_feed(feed, params))
+    observation = Observation("feed_quality")
+    cleaned = observed_clean(feed, observation)
+    deduped, entering, leaving = deduplicated(filter_cleaned(cleaned, params))
+    counters = {**observation.get, "files": files_read(feed)}
     enriched = materialize(enrich_dimension(deduped, dimension))
     detail, p90 = flagged_detail(enriched)
     _overwrite(detail.select(*DETAIL_PROVENANCE, *DETAIL_COLUMNS), folder, DETAIL_TABLE)
