@@ -4,6 +4,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tests.plans import plan_text
 from visitledger.operators import enrich
 
 
@@ -59,11 +60,23 @@ def test_dimension_join_multiplies_repeats_and_keeps_misses(spark):
     assert rows == [(1, "Ouro"), (1, "Prata"), (2, None), (3, None)]
 
 
-def test_dimension_above_the_bound_is_not_broadcast(spark):
-    visits = spark.createDataFrame([("1", 1)], "ClienteId string, n int")
-    dim = spark.createDataFrame([("1", "Ouro")], "ClienteId string, Segmento string")
-    joined = enrich.enrich_dimension(visits, dim, broadcast_rows=0)
-    assert joined.collect()[0]["Segmento"] == "Ouro"
+def test_salted_join_equals_broadcast_join(spark):
+    visits = spark.createDataFrame(
+        [("1" if i % 3 else str(i), i) for i in range(300)] + [(None, 999), ("x", 998)], "ClienteId string, n int"
+    )
+    dim = spark.createDataFrame(
+        [("1", "Ouro"), ("1", "Prata"), ("3", "Bronze"), (None, "Z")], "ClienteId string, Segmento string"
+    )
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        salted = enrich.enrich_dimension(visits, dim, broadcast_rows=0, salts=4)
+        broadcast = enrich.enrich_dimension(visits, dim)
+        assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, broadcast.collect()), key=str)
+        plan = plan_text(salted)
+        assert "SortMergeJoin" in plan and "_salt" in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
 
 
 def test_approx_percentile_rank_bound(spark):

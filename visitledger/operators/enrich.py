@@ -2,8 +2,9 @@
 
 The dimension join is a left equi-join on the stripped customer id. The
 dimension is broadcast only after its row count is checked against a bound;
-above it the join is a sort-merge join whose hot customer partitions are
-split by adaptive execution's skew-join handling.
+above it the join is salted, so a customer holding a large share of the
+visits spreads over several tasks (adaptive skew-join handling remains on
+as a second guard).
 
 The 90th percentile is exact with linear interpolation. ``percentile`` would
 gather every distinct value in one task, so instead the two needed ranks are
@@ -24,6 +25,9 @@ from pyspark.sql import functions as F
 # Largest dimension, in rows, that is broadcast to every task.
 DIMENSION_BROADCAST_ROWS = 2_000_000
 
+# Salts of the dimension join when the dimension is too large to broadcast.
+JOIN_SALTS = 16
+
 # Largest number of distinct values brought to the driver to finish a
 # percentile; wider brackets are narrowed on the cluster first.
 PERCENTILE_BRACKET_VALUES = 200_000
@@ -38,16 +42,30 @@ MAX_NARROWING_STEPS = 64
 P90_TYPE = "decimal(38,6)"
 
 
-def enrich_dimension(visits: DataFrame, dimension: DataFrame, broadcast_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
+def enrich_dimension(
+    visits: DataFrame,
+    dimension: DataFrame,
+    broadcast_rows: int = DIMENSION_BROADCAST_ROWS,
+    salts: int = JOIN_SALTS,
+) -> DataFrame:
     """Left join of visits with the customer dimension on ClienteId.
 
     Every match gives one row, so a customer listed twice doubles its visits;
     unmatched visits and null ids get a null Segmento.
+
+    A dimension within ``broadcast_rows`` (checked by counting it) is
+    broadcast. A larger one is joined on (ClienteId, salt): each visit gets a
+    salt from a hash of its columns and every dimension row is repeated once
+    per salt, so one customer's visits spread over ``salts`` join tasks.
     """
     dim = dimension.select("ClienteId", "Segmento").filter(F.col("ClienteId").isNotNull())
     if dim.count() <= broadcast_rows:
-        dim = F.broadcast(dim)
-    joined = visits.join(dim, on="ClienteId", how="left")
+        joined = visits.join(F.broadcast(dim), on="ClienteId", how="left")
+        return joined.select(*visits.columns, "Segmento")
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in visits.columns]), F.lit(salts)).cast("int")
+    salted_visits = visits.withColumn("_salt", salt)
+    salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    joined = salted_visits.join(salted_dim, on=["ClienteId", "_salt"], how="left")
     return joined.select(*visits.columns, "Segmento")
 
 

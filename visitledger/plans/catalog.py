@@ -117,8 +117,19 @@ def dedup_keep_last(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- enrichment
 
 
-def _enriched(spark: SparkSession, folder: str) -> DataFrame:
-    return detail_plan.enriched_visits(_feed(spark, folder), tables.scan_dimension(spark, folder), PARAMS)
+def _enriched(spark: SparkSession, folder: str, with_notes: bool = True) -> DataFrame:
+    feed = _feed(spark, folder)
+    return detail_plan.enriched_visits(feed, tables.scan_dimension(spark, folder), PARAMS, with_notes)
+
+
+def _aggregated_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched detail for reports that only sum revenue.
+
+    Its rows are those of the flagged detail; the flag and the notes are not
+    read by these reports, so the plan skips the percentile pass and runs as
+    one job from the scan to the aggregate.
+    """
+    return _enriched(spark, folder, with_notes=False)
 
 
 def _detail(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,39 +160,39 @@ def approx_percentile_threshold(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_insurers(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_insurers(_detail(spark, folder))
+    return reports.top_insurers(_aggregated_detail(spark, folder))
 
 
 def top_procedures(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_procedures(_detail(spark, folder))
+    return reports.top_procedures(_aggregated_detail(spark, folder))
 
 
 def pivot_month_category_insurer(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.pivot_month_category_insurer(_detail(spark, folder))
+    return reports.pivot_month_category_insurer(_aggregated_detail(spark, folder))
 
 
 def pivot_month_customer(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.pivot_month_customer(_detail(spark, folder))
+    return reports.pivot_month_customer(_aggregated_detail(spark, folder))
 
 
 def top_series(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_series(_detail(spark, folder), 5)
+    return reports.top_series(_aggregated_detail(spark, folder), 5)
 
 
 def dashboard_series(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.dashboard_series(_detail(spark, folder), 5)
+    return reports.dashboard_series(_aggregated_detail(spark, folder), 5)
 
 
 def dashboard_series_by(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.dashboard_series_by(_detail(spark, folder), "ClienteIdSegmento", 10)
+    return reports.dashboard_series_by(_aggregated_detail(spark, folder), "ClienteIdSegmento", 10)
 
 
 def segment_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.segment_revenue_share(_detail(spark, folder))
+    return reports.segment_revenue_share(_aggregated_detail(spark, folder))
 
 
 def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.approx_distinct_customers(_detail(spark, folder))
+    return reports.approx_distinct_customers(_aggregated_detail(spark, folder))
 
 
 # ---------------------------------------------------------------- stored fact reports
@@ -256,6 +267,10 @@ def map_values_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return mapping.map_values_lookup(feed, tables.read_insurer_map(spark, folder), "Operadora")
 
 
+def ambiguous_map_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return mapping.ambiguous_map_keys(tables.read_insurer_map(spark, folder))
+
+
 def resolve_map_chains(spark: SparkSession, folder: str) -> DataFrame:
     return mapping.resolve_map_chains(tables.read_insurer_map(spark, folder))
 
@@ -343,6 +358,11 @@ def run_audit(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(report_plan.table(out, report_plan.AUDIT_TABLE))
 
 
+def run_audit_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The run audit as label/value rows, the way the audit sheet shows it."""
+    return report_plan.audit_pairs(run_audit(spark, folder))
+
+
 def append_load_log(spark: SparkSession, folder: str) -> DataFrame:
     out, _ = _refresh(spark, folder)
     return spark.read.parquet(report_plan.table(out, report_plan.LOAD_LOG_TABLE))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from visitledger.functions.text import strip
+from visitledger.session import spread
 
 DIMENSION_COLUMNS = ["ClienteId", "Segmento"]
 
@@ -27,8 +28,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_visit_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw visit records: provenance plus every field as written."""
-    return read_table(spark, folder, "visit_feed")
+    """Raw visit records: provenance plus every field as written.
+
+    The records are spread over the cluster's cores when the files arrive in
+    fewer splits, since every field is parsed from text.
+    """
+    return spread(read_table(spark, folder, "visit_feed"))
 
 
 def read_stored_visits(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +45,8 @@ def read_insurer_map(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_feed_blobs(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "feed_blobs")
+    """Raw feed files, one row per file, spread so files parse in parallel."""
+    return spread(read_table(spark, folder, "feed_blobs"))
 
 
 def scan_dimension(spark: SparkSession, folder: str) -> DataFrame:
