@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from visitledger.functions.dates import month_label, month_start
 from visitledger.functions.text import label_null
 from visitledger.operators.filters import filter_optional_range
+from visitledger.session import materialize
 
 SUM_TYPE = "decimal(28,4)"
 STORED_SUM_TYPE = "decimal(28,2)"
@@ -81,7 +82,7 @@ def pivot_month_category_insurer(detail: DataFrame) -> DataFrame:
         label_null("Operadora").alias("Operadora"),
         "Receita",
     )
-    sums = keyed.groupBy("Mes", "Categoria", "Operadora").agg(F.sum("Receita").alias("Receita"))
+    sums = materialize(keyed.groupBy("Mes", "Categoria", "Operadora").agg(F.sum("Receita").alias("Receita")), "pivot")
     months = _distinct_months(sums)
     grid = _month_grid(sums.select("Categoria", "Operadora").distinct(), months)
     return grid.join(sums, ["Mes", "Categoria", "Operadora"], "left").select(
@@ -89,10 +90,19 @@ def pivot_month_category_insurer(detail: DataFrame) -> DataFrame:
     )
 
 
+def monthly_series_sums(detail: DataFrame) -> DataFrame:
+    """Revenue per month and customer series key, written once.
+
+    Its size is months x series, far below the detail's, and the dashboard,
+    the top series and the customer pivot all finish from it.
+    """
+    keyed = detail.select(month_label("Data").alias("Mes"), series_key().alias("Chave"), "Receita")
+    return materialize(keyed.groupBy("Mes", "Chave").agg(F.sum("Receita").alias("Receita")), "series")
+
+
 def pivot_month_customer(detail: DataFrame) -> DataFrame:
     """Revenue per month and customer series key, gaps as 0, long form."""
-    keyed = detail.select(month_label("Data").alias("Mes"), series_key().alias("Chave"), "Receita")
-    sums = keyed.groupBy("Mes", "Chave").agg(F.sum("Receita").alias("Receita"))
+    sums = monthly_series_sums(detail)
     months = _distinct_months(sums)
     grid = _month_grid(sums.select("Chave").distinct(), months)
     return grid.join(sums, ["Mes", "Chave"], "left").select(
@@ -108,11 +118,12 @@ def top_series(detail: DataFrame, n: int = 5) -> DataFrame:
 def dashboard_series(detail: DataFrame, n: int = 5) -> DataFrame:
     """Per month: Total over all rows, then S1..Sn for the top series in rank order.
 
-    Only the n top keys reach the driver; the table itself is one aggregation
-    over the detail. Sk is null when fewer than k series exist.
+    The detail is aggregated once to month x series sums; the n top keys
+    (the only rows that reach the driver) and the table come from those.
+    Sk is null when fewer than k series exist.
     """
-    keys = [r["Chave"] for r in top_series(detail, n).orderBy("posicao").collect()]
-    keyed = detail.select(month_label("Data").alias("Mes"), series_key().alias("Chave"), "Receita")
+    sums = monthly_series_sums(detail)
+    keys = [r["Chave"] for r in ranked_top(sums, "Chave", "Receita", n).orderBy("posicao").collect()]
     zero = F.lit(0).cast(SUM_TYPE)
     columns = [F.sum("Receita").cast(SUM_TYPE).alias("Total")]
     for k in range(n):
@@ -121,13 +132,13 @@ def dashboard_series(detail: DataFrame, n: int = 5) -> DataFrame:
             columns.append(F.sum(hit).cast(SUM_TYPE).alias(f"S{k + 1}"))
         else:
             columns.append(F.lit(None).cast(SUM_TYPE).alias(f"S{k + 1}"))
-    return keyed.groupBy("Mes").agg(*columns).orderBy("Mes")
+    return sums.groupBy("Mes").agg(*columns).orderBy("Mes")
 
 
 def dashboard_series_by(detail: DataFrame, group: str = "ClienteIdSegmento", n: int = 10) -> DataFrame:
     """Monthly dashboard in long form for any grouping and number of series."""
     keyed = detail.select(month_label("Data").alias("Mes"), group_key(group).alias("serie"), "Receita")
-    per_month = keyed.groupBy("Mes", "serie").agg(F.sum("Receita").alias("Receita"))
+    per_month = materialize(keyed.groupBy("Mes", "serie").agg(F.sum("Receita").alias("Receita")), "series-by")
     totals = per_month.groupBy("Mes").agg(F.sum("Receita").cast(SUM_TYPE).alias("Total"))
     top = ranked_top(per_month, "serie", "Receita", n).select("posicao", "serie")
     if n <= TOP_BROADCAST_ROWS:
