@@ -84,13 +84,29 @@ def constraint_violations(staged: DataFrame) -> DataFrame:
     return out
 
 
+def too_long() -> Column:
+    """True for a staged row whose text exceeds a stored width."""
+    cond = None
+    for column, width in STORE_WIDTHS.items():
+        part = F.coalesce(F.length(column) > width, F.lit(False))
+        cond = part if cond is None else (cond | part)
+    return cond
+
+
 def width_violations(staged: DataFrame) -> DataFrame:
     """Staged rows whose text exceeds a stored width."""
-    too_long = None
-    for column, width in STORE_WIDTHS.items():
-        cond = F.length(column) > width
-        too_long = cond if too_long is None else (too_long | cond)
-    return staged.filter(too_long)
+    return staged.filter(too_long())
+
+
+def batch_metrics() -> dict:
+    """Counters gathered while a staged batch is written: rows and width breaches."""
+    return {"rows": F.count(F.lit(1)), "too_long": F.count_if(too_long())}
+
+
+def check_batch_metrics(metrics: dict) -> None:
+    """Raise LoadRejected when the written batch had a width breach."""
+    if metrics["too_long"]:
+        raise LoadRejected("a staged text exceeds the stored column width")
 
 
 def check_constraints(staged: DataFrame, keys_unique: bool = False) -> None:

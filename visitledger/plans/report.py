@@ -30,7 +30,7 @@ from visitledger.operators.clean import (
 from visitledger.operators.dedup import feed_read_order
 from visitledger.operators.enrich import enrich_dimension
 from visitledger.operators.filters import parse_bound
-from visitledger.operators.store import check_constraints, store_batch
+from visitledger.operators.store import batch_metrics, check_batch_metrics, store_batch
 from visitledger.plans.detail import (
     DETAIL_COLUMNS,
     DETAIL_PROVENANCE,
@@ -41,6 +41,7 @@ from visitledger.plans.detail import (
 )
 from visitledger.plans.params import ReportParams
 from visitledger.schema import KEY_COLUMNS
+from visitledger.session import materialize_observed
 from visitledger.sources.store import StoredFactTable
 
 # Table names of a report folder.
@@ -130,16 +131,19 @@ def files_read(feed: DataFrame) -> int:
 
 
 def deduplicated(filtered: DataFrame) -> tuple[DataFrame, int, int]:
-    """Keep-last dedup, checkpointed; returns (rows, rows entering, rows leaving)."""
+    """Keep-last dedup, written once; returns (rows, rows entering, rows leaving)."""
     columns = filtered.columns
     payload = F.struct(*[F.col(c) for c in columns])
     grouped = filtered.groupBy(*KEY_COLUMNS).agg(
         F.max_by(payload, F.struct(feed_read_order().alias("o"), payload.alias("p"))).alias("_row"),
         F.count(F.lit(1)).alias("_n"),
     )
-    kept = materialize(grouped.select("_row.*", "_n"))
-    sums = kept.agg(F.sum("_n").alias("entering"), F.count(F.lit(1)).alias("leaving")).first()
-    return kept.select(*columns), int(sums["entering"] or 0), int(sums["leaving"] or 0)
+    kept, sums = materialize_observed(
+        grouped.select("_row.*", "_n"),
+        "dedup",
+        {"entering": F.coalesce(F.sum("_n"), F.lit(0)), "leaving": F.count(F.lit(1))},
+    )
+    return kept.select(*columns), int(sums["entering"]), int(sums["leaving"])
 
 
 def _audit_row(params: ReportParams, counters: dict, kept: int, duplicates: int, p90: Decimal, persisted: int) -> dict:
@@ -176,10 +180,10 @@ def audit_pairs(audit: DataFrame) -> DataFrame:
 def merge_detail(detail: DataFrame, store: StoredFactTable, run_time: dt.datetime) -> int:
     """Merge the saved detail into the stored fact; returns rows staged."""
     staged = project_for_storage(detail, keep=DETAIL_PROVENANCE)
-    batch = materialize(store_batch(staged, feed_read_order()))
-    check_constraints(batch, keys_unique=True)
+    batch, metrics = materialize_observed(store_batch(staged, feed_read_order()), "merge-batch", batch_metrics())
+    check_batch_metrics(metrics)
     store.merge(batch, run_time)
-    return batch.count()
+    return int(metrics["rows"])
 
 
 def publish_reports(detail: DataFrame, folder: str, top_n: int = 5) -> None:
@@ -227,9 +231,11 @@ def refresh_all(
     counters = {**observation.get, "files": files_read(feed)}
     enriched = materialize(enrich_dimension(deduped, dimension))
     detail, p90 = flagged_detail(enriched)
-    _overwrite(detail.select(*DETAIL_PROVENANCE, *DETAIL_COLUMNS), folder, DETAIL_TABLE)
+    written = Observation("detail_rows")
+    counted = detail.select(*DETAIL_PROVENANCE, *DETAIL_COLUMNS).observe(written, F.count(F.lit(1)).alias("rows"))
+    _overwrite(counted, folder, DETAIL_TABLE)
     saved = spark.read.parquet(table(folder, DETAIL_TABLE))
-    kept = saved.count()
+    kept = int(written.get["rows"])
     publish_reports(saved, folder, params.top_n)
 
     persisted, error = 0, None

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 # Settings every job relies on: UTC calendar, adaptive execution with skew
 # handling, and no web UI.
@@ -83,3 +83,15 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def materialize_observed(df: DataFrame, name: str, metrics: dict) -> tuple[DataFrame, dict]:
+    """``materialize`` that also returns aggregate metrics gathered while writing.
+
+    ``metrics`` maps names to aggregate columns; they are computed by
+    ``observe`` during the same write, so counting costs no extra pass.
+    """
+    observation = Observation(name)
+    observed = df.observe(observation, *[c.alias(k) for k, c in metrics.items()])
+    out = materialize(observed, name)
+    return out, observation.get
