@@ -117,19 +117,19 @@ def dedup_keep_last(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- enrichment
 
 
-def _enriched(spark: SparkSession, folder: str, with_notes: bool = True) -> DataFrame:
+def _enriched(spark: SparkSession, folder: str, full_rows: bool = True) -> DataFrame:
     feed = _feed(spark, folder)
-    return detail_plan.enriched_visits(feed, tables.scan_dimension(spark, folder), PARAMS, with_notes)
+    return detail_plan.enriched_visits(feed, tables.scan_dimension(spark, folder), PARAMS, full_rows)
 
 
 def _aggregated_detail(spark: SparkSession, folder: str) -> DataFrame:
     """The enriched detail for reports that only sum revenue.
 
-    Its rows are those of the flagged detail; the flag and the notes are not
-    read by these reports, so the plan skips the percentile pass and runs as
-    one job from the scan to the aggregate.
+    Its rows are those of the flagged detail; the flag, the notes and the
+    arrival times are not read by these reports, so the plan skips the
+    percentile pass and runs as one job from the scan to the aggregate.
     """
-    return _enriched(spark, folder, with_notes=False)
+    return _enriched(spark, folder, full_rows=False)
 
 
 def _detail(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,16 +55,17 @@ def filtered_feed(feed: DataFrame, params: ReportParams) -> DataFrame:
 
 
 def enriched_visits(
-    feed: DataFrame, dimension: DataFrame, params: ReportParams, with_notes: bool = True
+    feed: DataFrame, dimension: DataFrame, params: ReportParams, full_rows: bool = True
 ) -> DataFrame:
     """Deduplicated, segment-enriched visits, before the high-value flag.
 
-    ``with_notes=False`` drops the free-text ``Obs`` before the dedup, for
-    reports that only aggregate: the dedup carries whole rows through its
-    shuffle, so columns nobody reads are best left behind at the scan.
+    ``full_rows=False`` drops the free-text ``Obs`` and the arrival time
+    before the dedup, for reports that only aggregate: the dedup carries
+    whole rows through its shuffle, so columns nobody reads are best left
+    behind at the scan.
     """
-    if not with_notes:
-        feed = feed.drop("Obs")
+    if not full_rows:
+        feed = feed.drop("Obs", "received_at")
     deduped = dedup_keep_last(filtered_feed(feed, params))
     return enrich_dimension(deduped, dimension)
 

@@ -19,14 +19,9 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from visitledger.operators import reports
-from visitledger.operators.clean import (
-    clamp_negatives,
-    coerce_numeric,
-    impute_revenue,
-    project_for_storage,
-    trim_strings,
-    with_report_date,
-)
+from visitledger.functions.dates import parse_report_date
+from visitledger.functions.numbers import report_number
+from visitledger.operators.clean import clean_report, project_for_storage
 from visitledger.operators.dedup import feed_read_order
 from visitledger.operators.enrich import enrich_dimension
 from visitledger.operators.filters import parse_bound
@@ -94,7 +89,6 @@ class DetailUnavailable(Exception):
 class RefreshResult:
     detail: DataFrame
     audit: dict
-    merge_error: Exception | None = None
 
 
 def table(folder: str, name: str) -> str:
@@ -105,33 +99,29 @@ def _overwrite(df: DataFrame, folder: str, name: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(table(folder, name))
 
 
-def observed_clean(feed: DataFrame, observation: Observation) -> DataFrame:
-    """Report-path cleaning that records the quality counters as it runs.
+def feed_counters(feed: DataFrame) -> dict:
+    """Files read and the quality counters, in one aggregation over the raw feed.
 
-    The counters are collected by ``observe`` on the parsed rows, before the
-    invalid dates are dropped and before any filter, so they cost no extra
-    pass over the feed; they are available once the plan has run.
+    These are aggregate results, so they stay exact when tasks or stages are
+    retried (counters gathered as side metrics before a shuffle would not).
     """
-    parsed = coerce_numeric(with_report_date(feed))
-    date_ok = F.col("Data").isNotNull()
-    counted = parsed.observe(
-        observation,
+    date_ok = parse_report_date("Data").isNotNull()
+    row = feed.agg(
+        F.count_distinct("file_name").alias("files"),
         F.count(F.lit(1)).alias("rows"),
         F.count_if(~date_ok).alias("invalid"),
-        F.count_if(date_ok & (F.col("Qtde") < 0)).alias("neg_qtde"),
-        F.count_if(date_ok & (F.col("PrecoUnitario") < 0)).alias("neg_preco"),
-    )
-    cleaned = impute_revenue(clamp_negatives(trim_strings(counted)))
-    return cleaned.filter(date_ok)
-
-
-def files_read(feed: DataFrame) -> int:
-    """Distinct feed files, from the file-name column alone."""
-    return feed.select("file_name").distinct().count()
+        F.count_if(date_ok & (report_number("Qtde") < 0)).alias("neg_qtde"),
+        F.count_if(date_ok & (report_number("PrecoUnitario") < 0)).alias("neg_preco"),
+    ).first()
+    return row.asDict()
 
 
 def deduplicated(filtered: DataFrame) -> tuple[DataFrame, int, int]:
-    """Keep-last dedup, written once; returns (rows, rows entering, rows leaving)."""
+    """Keep-last dedup, written once; returns (rows, rows entering, rows leaving).
+
+    The two counts are observed after the shuffle, in the stage that writes,
+    where Spark applies each partition's metrics exactly once.
+    """
     columns = filtered.columns
     payload = F.struct(*[F.col(c) for c in columns])
     grouped = filtered.groupBy(*KEY_COLUMNS).agg(
@@ -225,10 +215,8 @@ def refresh_all(
 ) -> RefreshResult:
     """Full report refresh into ``folder``; merges into ``store`` when given."""
     spark = feed.sparkSession
-    observation = Observation("feed_quality")
-    cleaned = observed_clean(feed, observation)
-    deduped, entering, leaving = deduplicated(filter_cleaned(cleaned, params))
-    counters = {**observation.get, "files": files_read(feed)}
+    counters = feed_counters(feed)
+    deduped, entering, leaving = deduplicated(filter_cleaned(clean_report(feed), params))
     enriched = materialize(enrich_dimension(deduped, dimension))
     detail, p90 = flagged_detail(enriched)
     written = Observation("detail_rows")

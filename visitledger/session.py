@@ -89,7 +89,10 @@ def materialize_observed(df: DataFrame, name: str, metrics: dict) -> tuple[DataF
     """``materialize`` that also returns aggregate metrics gathered while writing.
 
     ``metrics`` maps names to aggregate columns; they are computed by
-    ``observe`` during the same write, so counting costs no extra pass.
+    ``observe`` during the same write, so counting costs no extra pass. The
+    metrics are exact when ``df`` ends in a shuffle (an aggregation or join):
+    the observation then runs in the writing stage, whose partitions Spark
+    counts once even when tasks are retried.
     """
     observation = Observation(name)
     observed = df.observe(observation, *[c.alias(k) for k, c in metrics.items()])

@@ -14,9 +14,6 @@ from pyspark.sql.utils import AnalysisException
 from visitledger.functions.text import strip
 from visitledger.session import spread
 
-DIMENSION_COLUMNS = ["ClienteId", "Segmento"]
-
-
 def table_path(folder: str, name: str) -> str:
     folder = folder.rstrip("/")
     return f"{folder}/{name}.parquet"
