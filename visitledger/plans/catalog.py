@@ -378,6 +378,17 @@ def _saved_detail(spark: SparkSession, folder: str) -> str:
     return out
 
 
+def scan_saved_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved enriched detail read back (fails if it is absent or empty)."""
+    return detail_plan.publish_columns(report_plan.read_saved_detail(spark, _saved_detail(spark, folder)))
+
+
+def write_report_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The tables a full refresh publishes, with their row counts."""
+    out, _ = _refresh(spark, folder)
+    return report_plan.published_tables(spark, out)
+
+
 def refresh_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     return report_plan.refresh_dashboard(spark, _saved_detail(spark, folder), PARAMS.top_n)
 

@@ -246,6 +246,8 @@ FROM detail"""
 
 REFRESH_ALL = FLAG_HIGH_VALUE
 
+SCAN_SAVED_DETAIL = FLAG_HIGH_VALUE
+
 # ---------------------------------------------------------------- reports on the detail
 
 _CHAVE = "coalesce(ClienteId, 'N/A') || ' – ' || coalesce(Segmento, 'N/A')"
@@ -483,7 +485,7 @@ def reference_sql() -> dict[str, str]:
         "impute_revenue", "trim_strings", "parse_dates_multi_format", "parse_decimal_comma",
         "default_strings", "normalize_for_load", "project_for_storage", "filter_period",
         "filter_allow_lists", "filter_optional_range", "dedup_keep_last", "enrich_dimension",
-        "percentile_threshold", "flag_high_value", "refresh_all", "top_insurers", "top_procedures",
+        "percentile_threshold", "flag_high_value", "refresh_all", "scan_saved_detail", "top_insurers", "top_procedures",
         "refresh_rankings", "top_series", "pivot_month_category_insurer", "pivot_month_customer",
         "dashboard_series", "refresh_dashboard", "dashboard_series_by", "segment_revenue_share",
         "kpi_summary", "kpi_top_insurers", "kpi_top_procedures", "monthly_revenue",

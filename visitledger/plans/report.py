@@ -241,6 +241,26 @@ def refresh_all(
     return RefreshResult(publish_columns(saved), audit)
 
 
+PUBLISHED_TABLES = [
+    DETAIL_TABLE,
+    TOP_INSURERS_TABLE,
+    TOP_PROCEDURES_TABLE,
+    DASHBOARD_TABLE,
+    PIVOT_TABLE,
+    AUDIT_TABLE,
+    LOAD_LOG_TABLE,
+]
+
+
+def published_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per table of a report folder: its name and row count."""
+    counts = [spark.read.parquet(table(folder, name)).select(F.lit(name).alias("tabela")) for name in PUBLISHED_TABLES]
+    union = counts[0]
+    for part in counts[1:]:
+        union = union.unionByName(part)
+    return union.groupBy("tabela").agg(F.count(F.lit(1)).cast("bigint").alias("linhas"))
+
+
 def read_saved_detail(spark: SparkSession, folder: str) -> DataFrame:
     """The saved enriched detail; raises DetailUnavailable if absent or empty."""
     try:
