@@ -16,7 +16,6 @@ from decimal import ROUND_HALF_UP, Decimal
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from visitledger.operators import reports
 from visitledger.functions.dates import parse_report_date
@@ -36,7 +35,7 @@ from visitledger.plans.detail import (
 )
 from visitledger.plans.params import ReportParams
 from visitledger.schema import KEY_COLUMNS
-from visitledger.session import materialize_observed
+from visitledger.session import materialize_observed, path_exists
 from visitledger.sources.store import StoredFactTable
 
 # Table names of a report folder.
@@ -187,10 +186,9 @@ def publish_reports(detail: DataFrame, folder: str, top_n: int = 5) -> None:
 def append_load_log(spark: SparkSession, folder: str, audit: dict, note: str = "") -> DataFrame:
     """Append one load-log record for a refresh; earlier records are kept."""
     path = table(folder, LOAD_LOG_TABLE)
-    try:
+    last = 0
+    if path_exists(spark, path):
         last = spark.read.parquet(path).agg(F.max("Id")).first()[0] or 0
-    except AnalysisException:
-        last = 0
     p90 = Decimal(audit["Percentil90_Receita"]).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
     row = (
         int(last) + 1,
@@ -263,10 +261,9 @@ def published_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_saved_detail(spark: SparkSession, folder: str) -> DataFrame:
     """The saved enriched detail; raises DetailUnavailable if absent or empty."""
-    try:
-        detail = spark.read.parquet(table(folder, DETAIL_TABLE))
-    except AnalysisException as exc:
-        raise DetailUnavailable(f"no saved detail in {folder}") from exc
+    if not path_exists(spark, table(folder, DETAIL_TABLE)):
+        raise DetailUnavailable(f"no saved detail in {folder}")
+    detail = spark.read.parquet(table(folder, DETAIL_TABLE))
     if detail.isEmpty():
         raise DetailUnavailable(f"the saved detail in {folder} has no rows")
     return detail

@@ -97,3 +97,11 @@ def materialize_observed(df: DataFrame, name: str, metrics: dict) -> tuple[DataF
     observed = df.observe(observation, *[c.alias(k) for k, c in metrics.items()])
     out = materialize(observed, name)
     return out, observation.get
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of the path's Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))

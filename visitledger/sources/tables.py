@@ -9,10 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from visitledger.functions.text import strip
-from visitledger.session import spread
+from visitledger.session import path_exists, spread
 
 def table_path(folder: str, name: str) -> str:
     folder = folder.rstrip("/")
@@ -52,11 +51,9 @@ def scan_dimension(spark: SparkSession, folder: str) -> DataFrame:
     An absent dimension gives an empty table with the two columns, so the
     enrichment join still runs and every visit gets a null segment.
     """
-    try:
-        raw = read_table(spark, folder, "customer_segments")
-    except AnalysisException:
+    if not path_exists(spark, table_path(folder, "customer_segments")):
         return spark.createDataFrame([], "ClienteId string, Segmento string")
-    return strip_dimension(raw)
+    return strip_dimension(read_table(spark, folder, "customer_segments"))
 
 
 def strip_dimension(raw: DataFrame) -> DataFrame:
