@@ -106,3 +106,25 @@ def test_segment_share_sums_to_one(spark):
     rows = [row(d, seg="A", revenue="1"), row(d, seg=None, revenue="3")]
     shares = {r["Segmento"]: r["share"] for r in reports.segment_revenue_share(detail(spark, rows)).collect()}
     assert shares == {"A": 0.25, "N/A": 0.75}
+
+
+def test_revenue_by_segment_and_state_labels_missing_keys(spark):
+    jan, feb = dt.date(2024, 1, 5), dt.date(2024, 2, 9)
+    schema = "Data date, ClienteId string, Segmento string, UF string, Receita decimal(18,4)"
+    rows = [
+        (jan, "1", "Ouro", "SP", Decimal("10")),
+        (jan, "2", "Ouro", "SP", Decimal("5.5")),
+        (jan, "3", None, "RJ", Decimal("1")),
+        (feb, "1", "Ouro", None, Decimal("2")),
+        (feb, "4", "Prata", "SP", None),
+    ]
+    got = {
+        (r["Mes"], r["Segmento"], r["UF"]): (r["Receita"], r["linhas"])
+        for r in reports.revenue_by_segment_and_state(spark.createDataFrame(rows, schema)).collect()
+    }
+    assert got == {
+        ("2024-01", "Ouro", "SP"): (Decimal("15.5"), 2),
+        ("2024-01", "N/A", "RJ"): (Decimal("1"), 1),
+        ("2024-02", "Ouro", "N/A"): (Decimal("2"), 1),
+        ("2024-02", "Prata", "SP"): (None, 1),
+    }

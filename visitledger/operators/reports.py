@@ -170,6 +170,29 @@ def segment_revenue_share(detail: DataFrame) -> DataFrame:
     return sums.select("Mes", "Segmento", "Receita", share.alias("share"))
 
 
+def revenue_by_segment_and_state(detail: DataFrame) -> DataFrame:
+    """Revenue and visit count per month, customer segment and state.
+
+    Regional reporting beyond the top lists: one aggregation with map-side
+    partial sums, so each task ships at most one row per group it saw and the
+    result grows with months x segments x states, not with the visits. A
+    missing segment or state is labelled 'N/A'.
+    """
+    return (
+        detail.select(
+            month_label("Data").alias("Mes"),
+            label_null("Segmento").alias("Segmento"),
+            label_null("UF").alias("UF"),
+            "Receita",
+        )
+        .groupBy("Mes", "Segmento", "UF")
+        .agg(
+            F.sum("Receita").cast(SUM_TYPE).alias("Receita"),
+            F.count(F.lit(1)).cast("bigint").alias("linhas"),
+        )
+    )
+
+
 def approx_distinct_customers(detail: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct customers and exact rows per month and insurer."""
     return (

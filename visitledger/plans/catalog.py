@@ -191,6 +191,10 @@ def segment_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
     return reports.segment_revenue_share(_aggregated_detail(spark, folder))
 
 
+def monthly_revenue_by_segment_and_state(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.revenue_by_segment_and_state(_aggregated_detail(spark, folder))
+
+
 def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_distinct_customers(_aggregated_detail(spark, folder))
 

@@ -333,6 +333,11 @@ SELECT Mes, Segmento, Receita,
          ELSE CAST(Receita AS DOUBLE) / CAST(sum(Receita) OVER (PARTITION BY Mes) AS DOUBLE) END AS share
 FROM s"""
 
+MONTHLY_REVENUE_BY_SEGMENT_AND_STATE = f"""WITH {_DETAIL}
+SELECT strftime(Data, '%Y-%m') AS Mes, coalesce(Segmento, 'N/A') AS Segmento, coalesce(UF, 'N/A') AS UF,
+    CAST(sum(Receita) AS DECIMAL(28,4)) AS Receita, CAST(count(*) AS BIGINT) AS linhas
+FROM detail GROUP BY ALL"""
+
 # ---------------------------------------------------------------- stored fact
 
 _RANGE = "Data >= DATE '2024-01-01'"
@@ -488,6 +493,7 @@ def reference_sql() -> dict[str, str]:
         "percentile_threshold", "flag_high_value", "refresh_all", "scan_saved_detail", "top_insurers", "top_procedures",
         "refresh_rankings", "top_series", "pivot_month_category_insurer", "pivot_month_customer",
         "dashboard_series", "refresh_dashboard", "dashboard_series_by", "segment_revenue_share",
+        "monthly_revenue_by_segment_and_state",
         "kpi_summary", "kpi_top_insurers", "kpi_top_procedures", "monthly_revenue",
         "insurer_monthly_revenue", "quality_counters", "reject_invalid_rows", "file_quality_summary",
         "late_arrival_report", "scan_dimension", "dimension_duplicates", "union_by_name", "run_audit",
