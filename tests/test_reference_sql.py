@@ -9,7 +9,7 @@ from visitledger.plans.reference_sql import reference_sql
 SQL = reference_sql()
 ODD_SUBSET = [
     "clean_report_profile", "normalize_for_load", "dedup_keep_last", "flag_high_value", "map_values_lookup", "run_audit",
-    "monthly_revenue_by_segment_and_state",
+    "monthly_revenue_by_segment_and_state", "customer_revenue_history",
 ]
 
 

@@ -128,3 +128,23 @@ def test_revenue_by_segment_and_state_labels_missing_keys(spark):
         ("2024-02", "Ouro", "N/A"): (Decimal("2"), 1),
         ("2024-02", "Prata", "SP"): (None, 1),
     }
+
+
+def test_customer_history_spans_all_years_of_a_series(spark):
+    rows = [
+        row(dt.date(2023, 11, 3), customer="1", seg="Ouro", revenue="4"),
+        row(dt.date(2024, 2, 1), customer="1", seg="Ouro", revenue="6"),
+        row(dt.date(2024, 7, 9), customer="1", seg="Ouro", revenue="1"),
+        row(dt.date(2024, 5, 5), customer="1", seg=None, revenue="2"),
+        row(dt.date(2024, 5, 6), customer=None, seg=None, revenue="3"),
+    ]
+    got = {
+        (r["Chave"], r["Ano"]): (r["Receita"], r["linhas"], r["PrimeiroMes"], r["UltimoMes"])
+        for r in reports.customer_revenue_history(detail(spark, rows)).collect()
+    }
+    assert got == {
+        ("1 – Ouro", 2023): (Decimal("4"), 1, "2023-11", "2024-07"),
+        ("1 – Ouro", 2024): (Decimal("7"), 2, "2023-11", "2024-07"),
+        ("1 – N/A", 2024): (Decimal("2"), 1, "2024-05", "2024-05"),
+        ("N/A – N/A", 2024): (Decimal("3"), 1, "2024-05", "2024-05"),
+    }

@@ -193,6 +193,37 @@ def revenue_by_segment_and_state(detail: DataFrame) -> DataFrame:
     )
 
 
+def customer_revenue_history(detail: DataFrame) -> DataFrame:
+    """Revenue and visits per customer series and year, with the series' span.
+
+    Each row also carries the series' first and last visit month over the
+    whole detail, so customers that start, stop or change segment show up
+    by their span. The visits are aggregated to one row per series and year
+    first (combined map-side, so a customer with a large share of the feed
+    never lands whole in one task); the span is then a window over those
+    few rows per series.
+    """
+    yearly = (
+        detail.select(series_key().alias("Chave"), F.year("Data").alias("Ano"), "Data", "Receita")
+        .groupBy("Chave", "Ano")
+        .agg(
+            F.sum("Receita").cast(SUM_TYPE).alias("Receita"),
+            F.count(F.lit(1)).cast("bigint").alias("linhas"),
+            F.min("Data").alias("_first"),
+            F.max("Data").alias("_last"),
+        )
+    )
+    series = Window.partitionBy("Chave")
+    return yearly.select(
+        "Chave",
+        "Ano",
+        "Receita",
+        "linhas",
+        month_label(F.min("_first").over(series)).alias("PrimeiroMes"),
+        month_label(F.max("_last").over(series)).alias("UltimoMes"),
+    )
+
+
 def approx_distinct_customers(detail: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct customers and exact rows per month and insurer."""
     return (

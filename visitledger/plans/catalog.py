@@ -195,6 +195,10 @@ def monthly_revenue_by_segment_and_state(spark: SparkSession, folder: str) -> Da
     return reports.revenue_by_segment_and_state(_aggregated_detail(spark, folder))
 
 
+def customer_revenue_history(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.customer_revenue_history(_aggregated_detail(spark, folder))
+
+
 def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_distinct_customers(_aggregated_detail(spark, folder))
 

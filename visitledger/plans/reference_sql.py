@@ -338,6 +338,13 @@ SELECT strftime(Data, '%Y-%m') AS Mes, coalesce(Segmento, 'N/A') AS Segmento, co
     CAST(sum(Receita) AS DECIMAL(28,4)) AS Receita, CAST(count(*) AS BIGINT) AS linhas
 FROM detail GROUP BY ALL"""
 
+CUSTOMER_REVENUE_HISTORY = f"""WITH {_DETAIL}
+SELECT {_CHAVE} AS Chave, CAST(year(Data) AS INTEGER) AS Ano,
+    CAST(sum(Receita) AS DECIMAL(28,4)) AS Receita, CAST(count(*) AS BIGINT) AS linhas,
+    strftime(min(min(Data)) OVER (PARTITION BY {_CHAVE}), '%Y-%m') AS PrimeiroMes,
+    strftime(max(max(Data)) OVER (PARTITION BY {_CHAVE}), '%Y-%m') AS UltimoMes
+FROM detail GROUP BY 1, 2"""
+
 # ---------------------------------------------------------------- stored fact
 
 _RANGE = "Data >= DATE '2024-01-01'"
@@ -493,7 +500,7 @@ def reference_sql() -> dict[str, str]:
         "percentile_threshold", "flag_high_value", "refresh_all", "scan_saved_detail", "top_insurers", "top_procedures",
         "refresh_rankings", "top_series", "pivot_month_category_insurer", "pivot_month_customer",
         "dashboard_series", "refresh_dashboard", "dashboard_series_by", "segment_revenue_share",
-        "monthly_revenue_by_segment_and_state",
+        "monthly_revenue_by_segment_and_state", "customer_revenue_history",
         "kpi_summary", "kpi_top_insurers", "kpi_top_procedures", "monthly_revenue",
         "insurer_monthly_revenue", "quality_counters", "reject_invalid_rows", "file_quality_summary",
         "late_arrival_report", "scan_dimension", "dimension_duplicates", "union_by_name", "run_audit",
