@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 import re
+from base64 import b64decode
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +19,15 @@ from visitledger.session import materialize
 
 # Byte-level BPE never merges across a space that precedes a visible character.
 WORD_START = re.compile(r"(?= \S)")
+# How the vocabulary's texts are split before byte pairs merge.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_CACHED_WORDS = 300_000
 BATCH_DOCS = 1000
 
 
 def pack_documents(
     docs: DataFrame,
-    tokenizer_file: str | None = None,
+    ranks_file: str | None = None,
     sequence_tokens: int = 2048,
     end_token: int = 1,
     id_column: str = "doc_id",
@@ -37,9 +41,9 @@ def pack_documents(
     ``sequence_id`` and ``offset`` in the sequence. Only the last sequence can
     be shorter than the others.
 
-    ``tokenizer_file`` is a byte-level BPE in JSON form, by default
-    ``byte_bpe_50k.json`` in the folder TOKENIZER_DIR. Special tokens in a text
-    are ordinary text. Each document ends with ``end_token``; a null or empty
+    ``ranks_file`` is a byte-level BPE as lines of token and rank, by default
+    ``byte_bpe_50k.tiktoken`` in the folder TOKENIZER_DIR. Special tokens in a
+    text are ordinary text. Each document ends with ``end_token``; a null or empty
     text is that token alone. Repeated rows are packed as often as they occur.
     An empty table gives no rows; other columns are ignored.
 
@@ -47,12 +51,12 @@ def pack_documents(
     partition. The partitions' totals, one number each, add up to the places
     where they begin; the second pass cuts with these.
     """
-    path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
     tokens = materialize(
         source.mapInArrow(
-            _tokenize(Path(path).read_text(encoding="utf-8"), end_token),
+            _tokenize(Path(path).read_bytes(), end_token),
             f"id {id_type}, ids binary, part int, place long, doc_tokens long",
         ),
         "tokens",
@@ -68,14 +72,11 @@ def pack_documents(
     return pieces.withColumnRenamed("id", id_column)
 
 
-def _tokenize(tokenizer: str, end_token: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _tokenize(ranks: bytes, end_token: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        encoder = Tokenizer.from_str(tokenizer)
-        encoder.encode_special_tokens = True
-        small = max(encoder.get_vocab_size(), end_token + 1) <= 2**16
+        vocabulary = {b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+        encoder = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=vocabulary, special_tokens={})
+        small = max(*vocabulary.values(), end_token) < 2**16
         kind = np.dtype("<u2" if small else "<u4")
         end = np.array([end_token], dtype=kind).tobytes()
         known: dict[str, bytes] = {}
@@ -86,9 +87,8 @@ def _tokenize(tokenizer: str, end_token: int) -> Callable[[Iterator[pa.RecordBat
                 words = [WORD_START.split(text or "") for text in some.column("text").to_pylist()]
                 if len(known) > MAX_CACHED_WORDS:
                     known.clear()
-                new = list({w for doc in words for w in doc if w not in known})
-                for word, encoding in zip(new, encoder.encode_batch_fast(new, add_special_tokens=False)):
-                    known[word] = np.array(encoding.ids, dtype=kind).tobytes()
+                for word in {w for doc in words for w in doc if w not in known}:
+                    known[word] = np.array(encoder.encode_ordinary(word), dtype=kind).tobytes()
                 ids = [b"".join([*map(known.__getitem__, doc), end]) for doc in words]
                 counts = np.array([len(x) for x in ids], dtype=np.int64) // kind.itemsize
                 places = place + np.cumsum(counts) - counts
