@@ -15,6 +15,7 @@ UNKNOWN = "und"
 START, END = "\x02", "\x03"
 DISCOUNT = 0.75
 MAX_CACHED_WORDS = 300_000
+DOCS_AT_ONCE = 500
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -265,6 +266,10 @@ class _DocumentScorer:
         self.scores = np.zeros((0, len(models.languages) + 1), dtype=np.float32)
 
     def __call__(self, texts: list[str | None]) -> list[tuple[str, float, float | None, bool]]:
+        parts = (texts[i : i + DOCS_AT_ONCE] for i in range(0, len(texts), DOCS_AT_ONCE))
+        return [result for part in parts for result in self._judge_all(part)]
+
+    def _judge_all(self, texts: list[str | None]) -> list[tuple[str, float, float | None, bool]]:
         documents = [(text or "").lower().split() for text in texts]
         if len(self.places) > MAX_CACHED_WORDS:
             self.places, self.scores = {}, self.scores[:0]
