@@ -54,6 +54,6 @@ def test_store_merge_reads_only_touched_months(spark, workdir):
     table.replace(spark.createDataFrame(
         [(1, dt.date(2024, 1, 5), 1, "A", "P", "A", 1, None, None, None),
          (2, dt.date(2024, 3, 5), 1, "A", "P", "A", 1, None, None, None)], STORE_SCHEMA))
-    plan = plan_text(table.read_months([dt.date(2024, 3, 1)]))
-    assert re.search(r"PartitionFilters: \[[^\]]*mes", plan)
-    assert table.read_months([dt.date(2024, 3, 1)]).count() == 1
+    march = table.read_months([dt.date(2024, 3, 1)])
+    assert all("mes=2024-03-01" in path for path in march.inputFiles())
+    assert march.count() == 1

@@ -132,3 +132,27 @@ def test_constraint_violations_report_each_breach(spark):
     out = ops.constraint_violations(ops.staged_rows(feed_df(spark, rows))).collect()
     kinds = sorted((r["violation"], r["coluna"], r["n"], r["line_no"]) for r in out)
     assert kinds == [("duplicate_key", None, 2, None), ("too_long", "Procedimento", 51, 4)]
+
+
+@pytest.mark.parametrize("mode", ["append", "truncate", "merge"])
+@pytest.mark.parametrize("step", ["_publish", "_write_files"])
+def test_a_write_stopped_halfway_changes_nothing_and_can_be_repeated(spark, workdir, monkeypatch, mode, step):
+    table = StoredFactTable(spark, f"{workdir}/store")
+    loader.seed_store(table, stored_rows(spark))
+    before = sorted(map(tuple, table.read().collect()))
+    feed = feed_df(spark, [feed_row("c.csv", 2, ClienteId="77"), feed_row("c.csv", 3, ClienteId="78", Data="2024-02-05")])
+    work = getattr(StoredFactTable, step)
+
+    def stopped(self, *args):
+        if step == "_write_files":
+            work(self, *args)
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(StoredFactTable, step, stopped)
+        with pytest.raises(OSError):
+            loader.bulk_load(feed, table, mode, T1)
+    assert sorted(map(tuple, table.read().collect())) == before
+    loader.bulk_load(feed, table, mode, T1)
+    assert table.read().count() == (2 if mode == "truncate" else 5)
+    assert table.max_id() == max(r["Id"] for r in table.read().collect())

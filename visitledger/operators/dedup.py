@@ -37,16 +37,15 @@ def keep_last(df: DataFrame, key=KEY_COLUMNS, order: Column | None = None) -> Da
     """One row per key: the row that is greatest in ``order``.
 
     Null key values are equal to each other (they form one group). Rows tied
-    on the order are copies, and the full row breaks any remaining tie, so
-    the result does not depend on partitioning. Applying it twice changes
-    nothing.
+    on the order are copies of one record, so either may stay. Applying it
+    twice changes nothing.
     """
     order = feed_read_order() if order is None else order
     columns = df.columns
     payload = F.struct(*[F.col(c) for c in columns])
     latest = (
         df.groupBy(*key)
-        .agg(F.max_by(payload, F.struct(order.alias("o"), payload.alias("p"))).alias("_row"))
+        .agg(F.max_by(payload, order).alias("_row"))
         .select("_row.*")
     )
     return latest.select(*columns)

@@ -63,25 +63,26 @@ def constraint_violations(staged: DataFrame) -> DataFrame:
             F.lit(None).cast("bigint").alias("line_no"),
         )
     )
-    parts = [dups]
     has_provenance = "file_name" in staged.columns
-    for column, width in STORE_WIDTHS.items():
-        parts.append(
-            staged.filter(F.length(column) > width).select(
-                F.lit("too_long").alias("violation"),
-                "Data",
-                F.col("ClienteId").cast("string").alias("ClienteId"),
-                "Procedimento",
-                F.lit(column).alias("coluna"),
-                F.length(column).cast("bigint").alias("n"),
-                (F.col("file_name") if has_provenance else F.lit(None)).cast("string").alias("file_name"),
-                (F.col("line_no") if has_provenance else F.lit(None)).cast("bigint").alias("line_no"),
-            )
+    breaches = F.array_compact(
+        F.array(
+            *[
+                F.when(F.length(c) > width, F.struct(F.lit(c).alias("coluna"), F.length(c).cast("bigint").alias("n")))
+                for c, width in STORE_WIDTHS.items()
+            ]
         )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    )
+    too_wide = staged.withColumn("breach", F.explode(breaches)).select(
+        F.lit("too_long").alias("violation"),
+        "Data",
+        F.col("ClienteId").cast("string").alias("ClienteId"),
+        "Procedimento",
+        "breach.coluna",
+        "breach.n",
+        (F.col("file_name") if has_provenance else F.lit(None)).cast("string").alias("file_name"),
+        (F.col("line_no") if has_provenance else F.lit(None)).cast("bigint").alias("line_no"),
+    )
+    return dups.unionByName(too_wide)
 
 
 def too_long() -> Column:

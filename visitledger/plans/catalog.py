@@ -329,7 +329,9 @@ def _bulk_load(spark: SparkSession, folder: str, mode: str) -> DataFrame:
     try:
         loader.bulk_load(_feed(spark, folder), target, mode, DEFAULT_RUN_TIME)
     except store.LoadRejected:
-        pass  # the store is unchanged; the query returns it as it is
+        if mode != "append":
+            raise
+        # A rejected append leaves the store as it was, and that is the answer.
     return target.read()
 
 

@@ -44,6 +44,7 @@ TOP_INSURERS_TABLE = "ranking_operadoras"
 TOP_PROCEDURES_TABLE = "ranking_procedimentos"
 DASHBOARD_TABLE = "painel"
 PIVOT_TABLE = "pivot_mes_categoria_operadora"
+DIMENSION_TABLE = "dim_clientes"
 AUDIT_TABLE = "auditoria"
 LOAD_LOG_TABLE = "cargas_log"
 QUARANTINE_TABLE = "quarentena"
@@ -124,7 +125,7 @@ def deduplicated(filtered: DataFrame) -> tuple[DataFrame, int, int]:
     columns = filtered.columns
     payload = F.struct(*[F.col(c) for c in columns])
     grouped = filtered.groupBy(*KEY_COLUMNS).agg(
-        F.max_by(payload, F.struct(feed_read_order().alias("o"), payload.alias("p"))).alias("_row"),
+        F.max_by(payload, feed_read_order()).alias("_row"),
         F.count(F.lit(1)).alias("_n"),
     )
     kept, sums = materialize_observed(
@@ -223,6 +224,7 @@ def refresh_all(
     saved = spark.read.parquet(table(folder, DETAIL_TABLE))
     kept = int(written.get["rows"])
     publish_reports(saved, folder, params.top_n)
+    _overwrite(dimension, folder, DIMENSION_TABLE)
 
     persisted, error = 0, None
     if store is not None:
@@ -232,8 +234,8 @@ def refresh_all(
             persisted, error = 0, exc
 
     audit = _audit_row(params, counters, kept, entering - leaving, p90, persisted)
-    _overwrite(audit_frame(spark, audit), folder, AUDIT_TABLE)
     append_load_log(spark, folder, audit)
+    _overwrite(audit_frame(spark, audit), folder, AUDIT_TABLE)
     if error is not None:
         raise error
     return RefreshResult(publish_columns(saved), audit)
@@ -245,6 +247,7 @@ PUBLISHED_TABLES = [
     TOP_PROCEDURES_TABLE,
     DASHBOARD_TABLE,
     PIVOT_TABLE,
+    DIMENSION_TABLE,
     AUDIT_TABLE,
     LOAD_LOG_TABLE,
 ]

@@ -38,9 +38,9 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from the running context or from ``spark.checkpoint.dir``. Only when
-    neither is set (a local session, as in tests) is a fresh local folder made
-    and registered.
+    Read from the running context or from ``spark.checkpoint.dir``. When
+    neither is set, a local session gets a fresh local folder; a cluster,
+    whose executors could not share one, gets an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -49,6 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
+    elif not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     else:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="visitledger-ckpt-"))
     return sc.getCheckpointDir()
@@ -71,19 +73,6 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the cluster has cores.
-
-    Text parsing is CPU-bound; a source stored as a few large row groups
-    would otherwise parse on a few cores. A scan that already has enough
-    splits (the usual case for a large feed) is returned unchanged.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def materialize_observed(df: DataFrame, name: str, metrics: dict) -> tuple[DataFrame, dict]:
     """``materialize`` that also returns aggregate metrics gathered while writing.
 

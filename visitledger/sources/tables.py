@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitledger.functions.text import strip
-from visitledger.session import path_exists, spread
+from visitledger.session import path_exists
 
 def table_path(folder: str, name: str) -> str:
     folder = folder.rstrip("/")
@@ -24,12 +24,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_visit_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw visit records: provenance plus every field as written.
-
-    The records are spread over the cluster's cores when the files arrive in
-    fewer splits, since every field is parsed from text.
-    """
-    return spread(read_table(spark, folder, "visit_feed"))
+    """Raw visit records: provenance plus every field as written."""
+    return read_table(spark, folder, "visit_feed")
 
 
 def read_stored_visits(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,8 +37,8 @@ def read_insurer_map(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_feed_blobs(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw feed files, one row per file, spread so files parse in parallel."""
-    return spread(read_table(spark, folder, "feed_blobs"))
+    """Raw feed files, one row per file."""
+    return read_table(spark, folder, "feed_blobs")
 
 
 def scan_dimension(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +53,6 @@ def scan_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def strip_dimension(raw: DataFrame) -> DataFrame:
-    return raw.select(
-        strip(F.col("ClienteId").cast("string")).alias("ClienteId"),
-        strip(F.col("Segmento").cast("string")).alias("Segmento"),
-    )
+    """Both columns stripped; one that the table lacks is null."""
+    found = {c: F.col(c) if c in raw.columns else F.lit(None) for c in ("ClienteId", "Segmento")}
+    return raw.select([strip(value.cast("string")).alias(c) for c, value in found.items()])
