@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,26 +26,38 @@ def parse_bound(value) -> dt.date | None:
         return None
 
 
-def filter_period(df: DataFrame, start=None, end=None, column: str = "Data") -> DataFrame:
-    """Keep rows with start <= date <= end; a missing bound is ignored."""
+def in_period(start=None, end=None, column: str = "Data") -> Column:
+    """start <= date <= end; a missing bound is ignored."""
     lo, hi = parse_bound(start), parse_bound(end)
+    inside = F.lit(True)
     if lo is not None:
-        df = df.filter(F.col(column) >= F.lit(lo))
+        inside = inside & (F.col(column) >= F.lit(lo))
     if hi is not None:
-        df = df.filter(F.col(column) <= F.lit(hi))
-    return df
+        inside = inside & (F.col(column) <= F.lit(hi))
+    return inside
 
 
-def filter_allow_lists(df: DataFrame, states=None, categories=None) -> DataFrame:
-    """Keep rows whose UF and Categoria are exactly in the lists.
+def filter_period(df: DataFrame, start=None, end=None, column: str = "Data") -> DataFrame:
+    """Keep rows with start <= date <= end; a missing bound is ignored."""
+    return df.filter(in_period(start, end, column))
 
-    Matching is exact and case-sensitive; an empty list means no filter.
+
+def in_allow_lists(states=None, categories=None) -> Column:
+    """UF and Categoria are exactly in the lists.
+
+    Matching is exact and case-sensitive; an empty list allows everything.
     """
+    allowed = F.lit(True)
     if states:
-        df = df.filter(F.col("UF").isin(list(states)))
+        allowed = allowed & F.col("UF").isin(list(states))
     if categories:
-        df = df.filter(F.col("Categoria").isin(list(categories)))
-    return df
+        allowed = allowed & F.col("Categoria").isin(list(categories))
+    return allowed
+
+
+def filter_allow_lists(df: DataFrame, states=None, categories=None) -> DataFrame:
+    """Keep rows whose UF and Categoria are in the lists; an empty list keeps all."""
+    return df.filter(in_allow_lists(states, categories))
 
 
 def filter_optional_range(df: DataFrame, start=None, end=None, column: str = "Data") -> DataFrame:

@@ -18,18 +18,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from visitledger.operators import reports
-from visitledger.functions.dates import parse_report_date
-from visitledger.functions.numbers import report_number
-from visitledger.operators.clean import clean_report, project_for_storage
+from visitledger.operators.clean import (
+    clamp_negatives,
+    coerce_numeric,
+    impute_revenue,
+    project_for_storage,
+    trim_strings,
+    with_report_date,
+)
 from visitledger.operators.dedup import feed_read_order
-from visitledger.operators.enrich import enrich_dimension
-from visitledger.operators.filters import parse_bound
+from visitledger.operators.enrich import enrich_dimension, exact_percentile, flag_high_value
+from visitledger.operators.filters import in_allow_lists, in_period, parse_bound
 from visitledger.operators.store import batch_metrics, check_batch_metrics, store_batch
 from visitledger.plans.detail import (
     DETAIL_COLUMNS,
     DETAIL_PROVENANCE,
-    filter_cleaned,
-    flagged_detail,
     materialize,
     publish_columns,
 )
@@ -99,44 +102,51 @@ def _overwrite(df: DataFrame, folder: str, name: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(table(folder, name))
 
 
-def feed_counters(feed: DataFrame) -> dict:
-    """Files read and the quality counters, in one aggregation over the raw feed.
+def latest_visits(feed: DataFrame, params: ReportParams) -> tuple[DataFrame, dict]:
+    """Clean, filter and deduplicate the feed, and count what happens to its rows.
 
-    These are aggregate results, so they stay exact when tasks or stages are
-    retried (counters gathered as side metrics before a shuffle would not).
-    """
-    date_ok = parse_report_date("Data").isNotNull()
-    row = feed.agg(
-        F.count_distinct("file_name").alias("files"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(~date_ok).alias("invalid"),
-        F.count_if(date_ok & (report_number("Qtde") < 0)).alias("neg_qtde"),
-        F.count_if(date_ok & (report_number("PrecoUnitario") < 0)).alias("neg_preco"),
-    ).first()
-    return row.asDict()
-
-
-def deduplicated(filtered: DataFrame) -> tuple[DataFrame, int, int]:
-    """Keep-last dedup, written once; returns (rows, rows entering, rows leaving).
-
-    The two counts are observed after the shuffle, in the stage that writes,
-    where Spark applies each partition's metrics exactly once.
+    One pass parses every record. Records that are kept group by their natural
+    key; all others share one group, whose key is null, so that each map task
+    sends a single row for them. The counts are sums over the groups, observed
+    in the stage that writes, where Spark applies each partition's once.
     """
-    columns = filtered.columns
-    payload = F.struct(*[F.col(c) for c in columns])
-    grouped = filtered.groupBy(*KEY_COLUMNS).agg(
-        F.max_by(payload, feed_read_order()).alias("_row"),
+    parsed = coerce_numeric(trim_strings(with_report_date(feed)))
+    dated = F.col("Data").isNotNull()
+    wanted = dated & in_period(params.period_start, params.period_end)
+    wanted = wanted & in_allow_lists(params.states, params.categories)
+    marked = parsed.withColumns(
+        {
+            "_invalid": ~dated,
+            "_neg_qtde": dated & (F.col("Qtde") < 0),
+            "_neg_preco": dated & (F.col("PrecoUnitario") < 0),
+            "_kept": F.coalesce(wanted, F.lit(False)),
+        }
+    )
+    rows = impute_revenue(clamp_negatives(marked))
+    only_kept = lambda value: F.when(F.col("_kept"), value)
+    groups = rows.groupBy(*[only_kept(F.col(c)).alias(f"_{c}") for c in KEY_COLUMNS]).agg(
+        F.max_by(only_kept(F.struct(*feed.columns)), only_kept(feed_read_order())).alias("_row"),
         F.count(F.lit(1)).alias("_n"),
+        *[F.count_if(c).alias(c) for c in ("_invalid", "_neg_qtde", "_neg_preco")],
     )
-    kept, sums = materialize_observed(
-        grouped.select("_row.*", "_n"),
+    has_row = F.col("_row").isNotNull()
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0))
+    written, counters = materialize_observed(
+        groups,
         "dedup",
-        {"entering": F.coalesce(F.sum("_n"), F.lit(0)), "leaving": F.count(F.lit(1))},
+        {
+            "rows": total(F.col("_n")),
+            "invalid": total(F.col("_invalid")),
+            "neg_qtde": total(F.col("_neg_qtde")),
+            "neg_preco": total(F.col("_neg_preco")),
+            "duplicates": total(F.when(has_row, F.col("_n") - 1)),
+        },
     )
-    return kept.select(*columns), int(sums["entering"]), int(sums["leaving"])
+    files = feed.select("file_name").distinct().count()
+    return written.where(has_row).select("_row.*"), {**counters, "files": files}
 
 
-def _audit_row(params: ReportParams, counters: dict, kept: int, duplicates: int, p90: Decimal, persisted: int) -> dict:
+def _audit_row(params: ReportParams, counters: dict, kept: int, p90: Decimal, persisted: int) -> dict:
     return {
         "Execucao": params.run_time,
         "Periodo_inicio": parse_bound(params.period_start),
@@ -150,7 +160,7 @@ def _audit_row(params: ReportParams, counters: dict, kept: int, duplicates: int,
         "Descartes_data_invalida": int(counters["invalid"]),
         "Negativos_Qtde_zerados": int(counters["neg_qtde"]),
         "Negativos_Preco_zerados": int(counters["neg_preco"]),
-        "Duplicados_removidos": int(duplicates),
+        "Duplicados_removidos": int(counters["duplicates"]),
         "Percentil90_Receita": p90,
         "Persistidos_SQL": int(persisted),
     }
@@ -214,10 +224,10 @@ def refresh_all(
 ) -> RefreshResult:
     """Full report refresh into ``folder``; merges into ``store`` when given."""
     spark = feed.sparkSession
-    counters = feed_counters(feed)
-    deduped, entering, leaving = deduplicated(filter_cleaned(clean_report(feed), params))
-    enriched = materialize(enrich_dimension(deduped, dimension))
-    detail, p90 = flagged_detail(enriched)
+    visits, counters = latest_visits(feed, params)
+    enriched = enrich_dimension(visits, dimension)
+    p90 = exact_percentile(materialize(enriched.select("Receita"), "revenue"), "Receita", "0.9")
+    detail = flag_high_value(enriched, p90)
     written = Observation("detail_rows")
     counted = detail.select(*DETAIL_PROVENANCE, *DETAIL_COLUMNS).observe(written, F.count(F.lit(1)).alias("rows"))
     _overwrite(counted, folder, DETAIL_TABLE)
@@ -233,7 +243,7 @@ def refresh_all(
         except Exception as exc:  # the audit is written before the failure is raised
             persisted, error = 0, exc
 
-    audit = _audit_row(params, counters, kept, entering - leaving, p90, persisted)
+    audit = _audit_row(params, counters, kept, p90, persisted)
     append_load_log(spark, folder, audit)
     _overwrite(audit_frame(spark, audit), folder, AUDIT_TABLE)
     if error is not None:
