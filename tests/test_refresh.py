@@ -68,6 +68,15 @@ def test_audit_identity_and_rerun(spark, workdir):
     assert [r["Id"] for r in log] == [1, 2] and log[0] == first[report.LOAD_LOG_TABLE][0]
 
 
+def test_counts_of_feeds_without_kept_records(spark):
+    zero = {"rows": 0, "invalid": 0, "neg_qtde": 0, "neg_preco": 0, "duplicates": 0, "files": 0}
+    visits, counters = report.latest_visits(feed_df(spark, feed_rows()).limit(0), PARAMS)
+    assert visits.count() == 0 and counters == zero
+    lost = [feed_row("a.csv", n, Data="2024-02-30", Qtde="-1") for n in (2, 3)]
+    visits, counters = report.latest_visits(feed_df(spark, lost), PARAMS)
+    assert visits.count() == 0 and counters == zero | {"rows": 2, "invalid": 2, "files": 1}
+
+
 def test_failed_merge_writes_the_audit_then_raises(spark, workdir):
     store = empty_store(spark, f"{workdir}/store")
     folder = f"{workdir}/report"

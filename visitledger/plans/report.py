@@ -142,7 +142,7 @@ def latest_visits(feed: DataFrame, params: ReportParams) -> tuple[DataFrame, dic
             "duplicates": total(F.when(has_row, F.col("_n") - 1)),
         },
     )
-    files = feed.select("file_name").distinct().count()
+    files = feed.agg(F.count_distinct("file_name")).first()[0]
     return written.where(has_row).select("_row.*"), {**counters, "files": files}
 
 
