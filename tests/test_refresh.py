@@ -105,3 +105,21 @@ def test_partial_refreshes_equal_the_full_refresh(spark, workdir):
     assert dash == before[report.DASHBOARD_TABLE]
     ranks = report.refresh_rankings(spark, folder).filter(F.col("ranking") == "Operadora").collect()
     assert sorted((r["posicao"], r["chave"], r["Receita"]) for r in ranks) == before[report.TOP_INSURERS_TABLE]
+
+
+def test_yearly_refreshes_log_all_records_received_so_far(spark, workdir):
+    arrived = lambda year: dt.datetime(year, 12, 31, 23, 59, tzinfo=dt.timezone.utc)
+    rows = [
+        feed_row("a.csv", 2, received_at=arrived(2023), Data="2022-01-01"),  # outside the reporting period
+        feed_row("b.csv", 2, received_at=arrived(2024), ClienteId="1", Receita="10.005"),
+        feed_row("c.csv", 2, received_at=arrived(2026), ClienteId="2", Operadora="X" * 51),  # cannot be stored
+    ]
+    repeated = spark.createDataFrame([("1", "Ouro"), ("1", "Prata")], "ClienteId string, Segmento string")
+    store = empty_store(spark, f"{workdir}/store")
+    log = report.refresh_by_year(feed_df(spark, rows), repeated, f"{workdir}/report", PARAMS, store).orderBy("Id").collect()
+    assert [(r["Execucao"].year, r["LinhasLidas"], r["LinhasPersistidas"], str(r["P90Receita"])) for r in log] == [
+        (2024, 1, 0, "0.00"),
+        (2025, 2, 2, "10.01"),
+        (2027, 3, 0, "10.01"),
+    ]
+    assert store.read().count() == 1

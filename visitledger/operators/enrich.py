@@ -21,6 +21,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Largest dimension, in rows, that is broadcast to every task.
 DIMENSION_BROADCAST_ROWS = 2_000_000
@@ -62,7 +63,8 @@ def enrich_dimension(
     if dim.count() <= broadcast_rows:
         joined = visits.join(F.broadcast(dim), on="ClienteId", how="left")
         return joined.select(*visits.columns, "Segmento")
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in visits.columns]), F.lit(salts)).cast("int")
+    hashable = [f.name for f in visits.schema if not isinstance(f.dataType, T.MapType)]
+    salt = F.pmod(F.xxhash64(*hashable), F.lit(salts)).cast("int")
     salted_visits = visits.withColumn("_salt", salt)
     salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     joined = salted_visits.join(salted_dim, on=["ClienteId", "_salt"], how="left")

@@ -94,6 +94,12 @@ def too_long() -> Column:
     return cond
 
 
+def misfit_reason() -> Column:
+    """Why the store cannot hold a staged row; null when it can."""
+    unreadable = (F.col("ClienteId") != "") & integer_customer().isNull()
+    return F.when(too_long(), F.lit("texto_longo")).when(unreadable, F.lit("cliente_invalido"))
+
+
 def width_violations(staged: DataFrame) -> DataFrame:
     """Staged rows whose text exceeds a stored width."""
     return staged.filter(too_long())

@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitledger.operators import clean, enrich, filters, mapping, quality, reports, store
+from visitledger.operators import billing, clean, enrich, filters, mapping, quality, reports, store
 from visitledger.operators.dedup import dedup_keep_last as dedup_rows
 from visitledger.plans import detail as detail_plan
-from visitledger.plans import loader
+from visitledger.plans import landing, loader
 from visitledger.plans import report as report_plan
 from visitledger.plans.params import ReportParams
-from visitledger.schema import DEFAULT_KPI_START, DEFAULT_RUN_TIME, FEED_SCHEMA
+from visitledger.schema import BASE_COLUMNS, DEFAULT_KPI_START, DEFAULT_RUN_TIME, FEED_SCHEMA
 from visitledger.session import run_folder
 from visitledger.sources import blobs, tables
 from visitledger.sources.store import StoredFactTable
@@ -252,6 +252,14 @@ def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.late_arrival_report(_cleaned(spark, folder))
 
 
+def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    return billing.revenue_restatement(detail_plan.filtered_feed(_feed(spark, folder), PARAMS))
+
+
+def double_billed_visits(spark: SparkSession, folder: str) -> DataFrame:
+    return billing.double_billed_visits(dedup_keep_last(spark, folder))
+
+
 def scan_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return tables.scan_dimension(spark, folder)
 
@@ -378,6 +386,14 @@ def append_load_log(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(report_plan.table(out, report_plan.LOAD_LOG_TABLE))
 
 
+def load_log_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The load log after refreshing at the end of every year of arrivals."""
+    out = run_folder(spark, "refresh-history")
+    target = StoredFactTable(spark, report_plan.table(out, "stored_visits"))
+    loader.seed_store(target, _stored(spark, folder))
+    return report_plan.refresh_by_year(_feed(spark, folder), tables.scan_dimension(spark, folder), out, PARAMS, target)
+
+
 def _saved_detail(spark: SparkSession, folder: str) -> str:
     """Build and save the enriched detail in a new report folder."""
     out = run_folder(spark, "detail")
@@ -440,3 +456,30 @@ def trim_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
     return blobs.conform_schema(_blobs(spark, folder))
+
+
+def refresh_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched detail of a full refresh from raw feed files."""
+    out = run_folder(spark, "refresh-files")
+    landing.refresh_from_files(
+        _blobs(spark, folder),
+        tables.scan_dimension(spark, folder),
+        tables.read_insurer_map(spark, folder),
+        out,
+        PARAMS,
+        blobs.semicolon_if_mixed(),
+    )
+    saved = report_plan.read_saved_detail(spark, out)
+    return saved.select(
+        F.col("file_name").alias("path"), "line_no", *BASE_COLUMNS, "extras", "Segmento", "AltoValor"
+    )
+
+
+def load_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored fact after merging raw feed files into a copy of it."""
+    out = run_folder(spark, "load-files")
+    target = StoredFactTable(spark, report_plan.table(out, "stored_visits"))
+    loader.seed_store(target, _stored(spark, folder))
+    quarantine = report_plan.table(out, report_plan.QUARANTINE_TABLE)
+    landing.load_from_files(_blobs(spark, folder), target, quarantine, DEFAULT_RUN_TIME, blobs.semicolon_if_mixed())
+    return target.read()

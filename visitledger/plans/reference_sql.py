@@ -424,7 +424,7 @@ SELECT {RUN_TIME} AS Execucao, DATE '2023-05-01' AS Periodo_inicio, DATE '2025-1
     q.Descartes_data_invalida, q.Negativos_Qtde_zerados, q.Negativos_Preco_zerados,
     CAST(dups.n AS BIGINT) AS Duplicados_removidos,
     (SELECT P90 FROM p90) AS Percentil90_Receita,
-    CAST((SELECT count(*) FROM (SELECT DISTINCT Data, CASE WHEN ClienteId = '' THEN 0 ELSE try_cast(ClienteId AS BIGINT) END, Procedimento FROM detail)) AS BIGINT) AS Persistidos_SQL
+    CAST((SELECT count(*) FROM detail) AS BIGINT) AS Persistidos_SQL
 FROM files, q, dups"""
 
 # ---------------------------------------------------------------- mapping
@@ -490,6 +490,49 @@ STAMP_LOAD_DATE = f"""WITH {_MERGED}
 SELECT Data, ClienteId, Procedimento, LoadDate, touched FROM merged"""
 
 
+# ---------------------------------------------------------------- corrections of the feed
+
+_FILTERED = f"""{_CLEAN},
+filtered AS (
+    SELECT *, strftime(Data, '%Y-%m') AS Mes, strftime(timezone('UTC', received_at), '%Y-%m') AS Chegada FROM clean
+    WHERE Data >= DATE '2023-05-01' AND Data <= DATE '2025-12-31'
+      AND UF IN ('SP', 'RJ', 'MG', 'PR', 'RS', 'BA') AND Categoria IN ('A', 'B', 'C')
+)"""
+
+REVENUE_RESTATEMENT = f"""WITH {_FILTERED},
+grid AS (SELECT DISTINCT Mes, Chegada FROM filtered),
+known AS (
+    SELECT g.Mes, g.Chegada, f.Receita,
+        min(f.Chegada) OVER (PARTITION BY g.Mes, g.Chegada, f.Data, f.ClienteId, f.Procedimento) AS primeira
+    FROM grid g JOIN filtered f ON f.Mes = g.Mes AND f.Chegada <= g.Chegada
+    QUALIFY row_number() OVER (PARTITION BY g.Mes, g.Chegada, f.Data, f.ClienteId, f.Procedimento
+                               ORDER BY f.received_at DESC, f.file_name DESC, f.line_no DESC) = 1
+),
+sums AS (
+    SELECT Mes, Chegada, sum(Receita) AS Receita,
+        coalesce(sum(Receita) FILTER (WHERE primeira = Chegada), 0) AS Novas
+    FROM known GROUP BY Mes, Chegada
+)
+SELECT Mes, Chegada, CAST(Receita AS DECIMAL(28,4)) AS Receita, CAST(Novas AS DECIMAL(28,4)) AS Novas,
+    CAST(Receita - Novas - coalesce(lag(Receita) OVER (PARTITION BY Mes ORDER BY Chegada), 0) AS DECIMAL(28,4)) AS Correcoes
+FROM sums"""
+
+DOUBLE_BILLED_VISITS = f"""WITH kept AS ({DEDUP_KEEP_LAST}),
+named AS (
+    SELECT *, {_RANK} AS rank, try_cast(ClienteId AS HUGEINT) AS cliente,
+        regexp_replace(lower(Procedimento), '{WS}|-', '', 'g') AS codigo
+    FROM kept WHERE regexp_full_match(ClienteId, '[0-9]+')
+),
+valid AS (
+    SELECT Data, cliente, codigo, max((rank, file_name, line_no)) AS last
+    FROM named WHERE codigo <> '' GROUP BY ALL
+)
+SELECT n.file_name, n.line_no, n.Data, n.ClienteId, n.Procedimento, n.Receita,
+    v.last[2] AS valida_file_name, v.last[3] AS valida_line_no
+FROM named n JOIN valid v USING (Data, cliente, codigo)
+WHERE (n.file_name, n.line_no) <> (v.last[2], v.last[3])"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL, for every query that has one."""
     names = [
@@ -505,5 +548,6 @@ def reference_sql() -> dict[str, str]:
         "insurer_monthly_revenue", "quality_counters", "reject_invalid_rows", "file_quality_summary",
         "late_arrival_report", "scan_dimension", "dimension_duplicates", "union_by_name", "run_audit",
         "map_values_lookup", "constraint_violations", "merge_change_summary", "stamp_load_date",
+        "revenue_restatement", "double_billed_visits",
     ]
     return {name: globals()[name.upper()] for name in names}

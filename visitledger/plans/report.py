@@ -10,13 +10,15 @@ refreshes read the saved detail and never touch the feed.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from visitledger.functions.dates import utc_date
 from visitledger.operators import reports
 from visitledger.operators.clean import (
     clamp_negatives,
@@ -29,7 +31,7 @@ from visitledger.operators.clean import (
 from visitledger.operators.dedup import feed_read_order
 from visitledger.operators.enrich import enrich_dimension, exact_percentile, flag_high_value
 from visitledger.operators.filters import in_allow_lists, in_period, parse_bound
-from visitledger.operators.store import batch_metrics, check_batch_metrics, store_batch
+from visitledger.operators.store import LoadRejected, batch_metrics, check_batch_metrics, store_batch
 from visitledger.plans.detail import (
     DETAIL_COLUMNS,
     DETAIL_PROVENANCE,
@@ -102,8 +104,10 @@ def _overwrite(df: DataFrame, folder: str, name: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(table(folder, name))
 
 
-def latest_visits(feed: DataFrame, params: ReportParams) -> tuple[DataFrame, dict]:
-    """Clean, filter and deduplicate the feed, and count what happens to its rows.
+def latest_visits(
+    feed: DataFrame, params: ReportParams, recode: Callable[[DataFrame], DataFrame] | None = None
+) -> tuple[DataFrame, dict]:
+    """Clean, recode, filter and deduplicate the feed, and count what happens to its rows.
 
     One pass parses every record. Records that are kept group by their natural
     key; all others share one group, whose key is null, so that each map task
@@ -111,6 +115,8 @@ def latest_visits(feed: DataFrame, params: ReportParams) -> tuple[DataFrame, dic
     in the stage that writes, where Spark applies each partition's once.
     """
     parsed = coerce_numeric(trim_strings(with_report_date(feed)))
+    if recode:
+        parsed = recode(parsed)
     dated = F.col("Data").isNotNull()
     wanted = dated & in_period(params.period_start, params.period_end)
     wanted = wanted & in_allow_lists(params.states, params.categories)
@@ -177,13 +183,12 @@ def audit_pairs(audit: DataFrame) -> DataFrame:
     return as_text.unpivot([], audit.columns, "Indicador", "Valor")
 
 
-def merge_detail(detail: DataFrame, store: StoredFactTable, run_time: dt.datetime) -> int:
-    """Merge the saved detail into the stored fact; returns rows staged."""
+def merge_detail(detail: DataFrame, store: StoredFactTable, run_time: dt.datetime) -> None:
+    """Merge the saved detail into the stored fact."""
     staged = project_for_storage(detail, keep=DETAIL_PROVENANCE)
     batch, metrics = materialize_observed(store_batch(staged, feed_read_order()), "merge-batch", batch_metrics())
     check_batch_metrics(metrics)
     store.merge(batch, run_time)
-    return int(metrics["rows"])
 
 
 def publish_reports(detail: DataFrame, folder: str, top_n: int = 5) -> None:
@@ -197,9 +202,7 @@ def publish_reports(detail: DataFrame, folder: str, top_n: int = 5) -> None:
 def append_load_log(spark: SparkSession, folder: str, audit: dict, note: str = "") -> DataFrame:
     """Append one load-log record for a refresh; earlier records are kept."""
     path = table(folder, LOAD_LOG_TABLE)
-    last = 0
-    if path_exists(spark, path):
-        last = spark.read.parquet(path).agg(F.max("Id")).first()[0] or 0
+    last = _load_log(spark, folder).agg(F.max("Id")).first()[0] or 0
     p90 = Decimal(audit["Percentil90_Receita"]).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
     row = (
         int(last) + 1,
@@ -221,15 +224,21 @@ def refresh_all(
     folder: str,
     params: ReportParams,
     store: StoredFactTable | None = None,
+    recode: Callable[[DataFrame], DataFrame] | None = None,
+    keep: Sequence[str] = (),
 ) -> RefreshResult:
-    """Full report refresh into ``folder``; merges into ``store`` when given."""
+    """Full report refresh into ``folder``; merges into ``store`` when given.
+
+    ``recode`` changes values of the cleaned records before they are filtered
+    and deduplicated. ``keep`` names further feed columns for the saved detail.
+    """
     spark = feed.sparkSession
-    visits, counters = latest_visits(feed, params)
+    visits, counters = latest_visits(feed, params, recode)
     enriched = enrich_dimension(visits, dimension)
     p90 = exact_percentile(materialize(enriched.select("Receita"), "revenue"), "Receita", "0.9")
     detail = flag_high_value(enriched, p90)
     written = Observation("detail_rows")
-    counted = detail.select(*DETAIL_PROVENANCE, *DETAIL_COLUMNS).observe(written, F.count(F.lit(1)).alias("rows"))
+    counted = detail.select(*DETAIL_PROVENANCE, *DETAIL_COLUMNS, *keep).observe(written, F.count(F.lit(1)).alias("rows"))
     _overwrite(counted, folder, DETAIL_TABLE)
     saved = spark.read.parquet(table(folder, DETAIL_TABLE))
     kept = int(written.get["rows"])
@@ -239,9 +248,10 @@ def refresh_all(
     persisted, error = 0, None
     if store is not None:
         try:
-            persisted = merge_detail(saved, store, params.run_time)
+            merge_detail(saved, store, params.run_time)
+            persisted = kept
         except Exception as exc:  # the audit is written before the failure is raised
-            persisted, error = 0, exc
+            error = exc
 
     audit = _audit_row(params, counters, kept, p90, persisted)
     append_load_log(spark, folder, audit)
@@ -251,6 +261,35 @@ def refresh_all(
     return RefreshResult(publish_columns(saved), audit)
 
 
+def refresh_by_year(
+    feed: DataFrame, dimension: DataFrame, folder: str, params: ReportParams, store: StoredFactTable
+) -> DataFrame:
+    """Repeat the refreshes of past year ends into one folder; returns its load log.
+
+    For each UTC year in which records arrived, one refresh runs over all
+    records received by its end. A rejected merge is logged with no rows
+    persisted, and the next year follows.
+    """
+    spark = feed.sparkSession
+    arrivals = feed.select(F.year(utc_date("received_at")).alias("year")).distinct().orderBy("year")
+    for year in [row["year"] for row in arrivals.collect()]:
+        end = dt.datetime(year + 1, 1, 1)
+        received = feed.where(F.col("received_at") < F.lit(end.replace(tzinfo=dt.timezone.utc)))
+        try:
+            refresh_all(received, dimension, folder, replace(params, run_time=end), store)
+        except LoadRejected:
+            continue
+    return _load_log(spark, folder)
+
+
+def _load_log(spark: SparkSession, folder: str) -> DataFrame:
+    """All load-log records of a report folder; none before its first refresh."""
+    path = table(folder, LOAD_LOG_TABLE)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], LOAD_LOG_SCHEMA)
+    return spark.read.parquet(path)
+
+
 PUBLISHED_TABLES = [
     DETAIL_TABLE,
     TOP_INSURERS_TABLE,
