@@ -4,41 +4,40 @@ from collections import Counter
 import pytest
 
 from tests.llm.odd_rows import DOCUMENTS, documents
-from visitledger.llm.language_model import END, LONGEST_WORD, START, score_documents
+from visitledger.llm import language_model
+from visitledger.llm.language_model import score_documents
 
 
-def split(text):
-    words = (text or "").lower().split()
-    return [w[i : i + LONGEST_WORD] for w in words for i in range(0, len(w), LONGEST_WORD)]
+def expected(backoff, min_count):
+    texts = [(r[0], (r[1] or "").lower().split()) for r in DOCUMENTS]
+    words = Counter(w for _, text in texts for w in text)
+    pairs = Counter(p for _, text in texts for p in zip(text, text[1:]))
 
+    def score(before, word):
+        if pairs[before, word] >= min_count:
+            return pairs[before, word] / words[before]
+        return (backoff if before else 1) * words[word] / words.total()
 
-def expected(order, backoff, min_count):
-    grams = lambda word: [(START * (order - 1) + word + END)[i : i + order] for i in range(len(word) + 1)]
-    counts = Counter(g for r in DOCUMENTS for w in split(r[1]) for g in grams(w))
-    tables = {k: Counter() for k in range(order + 1)}
-    contexts = {k: Counter() for k in range(order + 1)}
-    for gram, n in counts.items():
-        for k in range(order + 1):
-            tables[k][gram[order - k :]] += n
-            contexts[k][gram[order - k : -1]] += n
+    for doc_id, text in texts:
+        yield doc_id, len(text), sum(math.log(score(*p)) for p in zip([None, *text], text))
 
-    def score(gram):
-        k = len(gram)
-        if k == 1 or tables[k][gram] >= min_count:
-            return tables[k][gram] / contexts[k][gram[:-1]]
-        return backoff * score(gram[1:])
 
-    for doc_id, text, *_ in DOCUMENTS:
-        words = split(text)
-        yield doc_id, len(words), sum(len(w) + 1 for w in words), sum(math.log(score(g)) for w in words for g in grams(w))
+@pytest.mark.parametrize("frequent", [0, 20, 500_000])
+def test_equals_brute_force(spark, monkeypatch, frequent):
+    monkeypatch.setattr(language_model, "MAX_FREQUENT", frequent)
+    found = sorted(score_documents(documents(spark), min_count=3).collect(), key=lambda r: str(r[:2]))
+    for row, wanted in zip(found, sorted(expected(0.4, 3), key=lambda r: str(r[:2])), strict=True):
+        assert tuple(row[:2]) == wanted[:2]
+        assert row.log_score == pytest.approx(wanted[2])
+        assert row.mean_log_score == (pytest.approx(wanted[2] / wanted[1]) if wanted[1] else None)
 
 
-def test_equals_brute_force(spark):
-    found = sorted(score_documents(documents(spark), order=3).collect(), key=lambda r: str(r[:3]))
-    for row, wanted in zip(found, sorted(expected(3, 0.4, 5), key=lambda r: str(r[:3])), strict=True):
-        assert tuple(row[:3]) == wanted[:3]
-        assert row.log_score == pytest.approx(wanted[3])
-        assert row.mean_log_score == (pytest.approx(wanted[3] / wanted[2]) if wanted[2] else None)
+def test_the_order_of_words_counts(spark):
+    text = "we walked along the river until the old bridge came into view"
+    shuffled = "river the view until we old into along came the bridge walked"
+    rows = [*[(i, text, "en", "a") for i in range(9)], (9, shuffled, "en", "a")]
+    found = {r.doc_id: r.mean_log_score for r in score_documents(documents(spark, rows)).collect()}
+    assert found[0] > found[9] + 1
 
 
 def test_empty_table(spark):
