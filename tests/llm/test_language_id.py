@@ -1,3 +1,6 @@
+import random
+import string
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,3 +42,16 @@ def test_without_labels_or_rows(spark):
     assert train(docs) is None
     assert {r.lang_pred for r in identify(docs, None).collect()} == {UNKNOWN}
     assert identify(docs.limit(0), None).count() == keep_identified(docs, None).count() == 0
+
+
+def test_a_rare_language_lets_no_junk_through(spark, labelled):
+    common = labelled.where("lang != 'de'")
+    rare = labelled.where("lang = 'de'").orderBy("doc_id").limit(40)
+    models = train(common.union(rare))
+    # Random letters, made up for the test.
+    letters = random.Random(5)
+    junk = [" ".join("".join(letters.choices(string.ascii_lowercase, k=7)) for _ in range(50)) for _ in range(60)]
+    found = identify(documents(spark, [(i, text, None, "a") for i, text in enumerate(junk)]), models)
+    assert found.where("rejected").count() >= 57
+    unseen = labelled.where("lang = 'de'").join(rare, "doc_id", "left_anti")
+    assert identify(unseen, models).where("rejected").count() <= 0.05 * unseen.count()

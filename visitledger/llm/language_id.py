@@ -109,9 +109,10 @@ def train(
     Uses about ``fit_docs`` whole documents per language, chosen by a hash of
     the text, so the n-gram tables stay small whatever the size of ``docs``.
     A quarter of them sets each language's limit for rejection: the entropy
-    that 999 in 1000 stay below, times ``tolerance``. A language with fewer than
-    ``CALIBRATION_TEXTS`` of them has no limit, as a few texts don't show how
-    far its entropies reach. Rows without text or language teach nothing;
+    that 999 in 1000 stay below, times ``tolerance``. A few texts don't show how
+    far a language's entropies reach, so one with fewer than
+    ``CALIBRATION_TEXTS`` of them gets the limit of all languages' texts
+    together, and there is no limit if these are too few as well. Rows without text or language teach nothing;
     without any other row there is no model (None).
     """
     labelled = docs.select(F.col(text_column).alias("text"), F.col(language_column).cast("string").alias("lang"))
@@ -138,11 +139,12 @@ def train(
     held = chosen.where(held_back).select(F.lit(0).alias("id"), "text")
     entropies = (
         _apply(held, models).where(F.col("lang_pred") != UNKNOWN)
-        .groupBy("lang_pred").agg(F.percentile("entropy", 0.999).alias("limit"), F.count("*").alias("n"))
+        .rollup("lang_pred").agg(F.percentile("entropy", 0.999).alias("limit"), F.count("*").alias("n"))
         .where(F.col("n") >= CALIBRATION_TEXTS).select("lang_pred", "limit").collect()
     )
     found = dict(entropies)
-    models.limits = np.array([tolerance * found.get(x, np.inf) for x in models.languages])
+    pooled = found.get(None, np.inf)
+    models.limits = np.array([tolerance * found.get(x, pooled) for x in models.languages])
     return models
 
 
