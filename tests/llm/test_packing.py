@@ -10,10 +10,9 @@ SPACES = "a  b   c \n d\t e   f  \n\n g's  I'll <|endoftext|> 12 3  "
 
 
 def test_pieces_restore_every_document_and_fill_every_sequence(spark):
-    rows = [*DOCUMENTS, (11, SPACES, "en", "a"), (12, "tail ", "en", "a"), (13, " head", "en", "a")]
+    rows = [*DOCUMENTS, (11, SPACES, "en", "a"), (12, "tail ", "en", "a"), (13, " head", "en", "a"), (14, "a <|endoftext|> b<|endoftext|><|endoftext|>", "en", "a")]
     pieces = pack_documents(documents(spark, rows).repartition(3), sequence_tokens=256).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
 
     stream = sorted(pieces, key=lambda p: (p.sequence_id, p.offset))
     at = 0

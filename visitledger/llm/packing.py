@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from base64 import b64decode
@@ -42,8 +43,9 @@ def pack_documents(
     be shorter than the others.
 
     ``ranks_file`` is a byte-level BPE as lines of token and rank, by default
-    ``byte_bpe_50k.tiktoken`` in the folder TOKENIZER_DIR. Special tokens in a
-    text are ordinary text. Each document ends with ``end_token``; a null or empty
+    ``byte_bpe_50k.tiktoken`` in the folder TOKENIZER_DIR. The JSON file of the
+    same name beside it lists the special tokens; where a text holds one, it
+    becomes that token's id. Each document ends with ``end_token``; a null or empty
     text is that token alone. Repeated rows are packed as often as they occur.
     An empty table gives no rows; other columns are ignored.
 
@@ -56,7 +58,7 @@ def pack_documents(
     id_type = source.schema["id"].dataType.simpleString()
     tokens = materialize(
         source.mapInArrow(
-            _tokenize(Path(path).read_bytes(), end_token),
+            _tokenize(Path(path).read_bytes(), _special_tokens(Path(path).with_suffix(".json")), end_token),
             f"id {id_type}, ids binary, part int, place long, doc_tokens long",
         ),
         "tokens",
@@ -72,21 +74,34 @@ def pack_documents(
     return pieces.withColumnRenamed("id", id_column)
 
 
-def _tokenize(ranks: bytes, end_token: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _special_tokens(vocabulary: Path) -> dict[str, int]:
+    return {token["content"]: token["id"] for token in json.loads(vocabulary.read_bytes())["added_tokens"]}
+
+
+def _tokenize(
+    ranks: bytes, special: dict[str, int], end_token: int
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    # The longest first, as one special token may begin another. Without any, nothing matches.
+    special_token = re.compile("(" + ("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or "(?!)") + ")")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = {b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         encoder = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=vocabulary, special_tokens={})
-        small = max(*vocabulary.values(), end_token) < 2**16
+        small = max(*vocabulary.values(), *special.values(), end_token) < 2**16
         kind = np.dtype("<u2" if small else "<u4")
         end = np.array([end_token], dtype=kind).tobytes()
-        known: dict[str, bytes] = {}
+        whole = {token: np.array([number], dtype=kind).tobytes() for token, number in special.items()}
+        known = dict(whole)
         part, place = TaskContext.get().partitionId(), 0
         for batch in batches:
             for first in range(0, batch.num_rows, BATCH_DOCS):
                 some = batch.slice(first, BATCH_DOCS)
-                words = [WORD_START.split(text or "") for text in some.column("text").to_pylist()]
+                words = [
+                    [word for part in special_token.split(text or "") for word in WORD_START.split(part)]
+                    for text in some.column("text").to_pylist()
+                ]
                 if len(known) > MAX_CACHED_WORDS:
-                    known.clear()
+                    known = dict(whole)
                 for word in {w for doc in words for w in doc if w not in known}:
                     known[word] = np.array(encoder.encode_ordinary(word), dtype=kind).tobytes()
                 ids = [b"".join([*map(known.__getitem__, doc), end]) for doc in words]
