@@ -12,6 +12,8 @@ TEXTS = [
     NOTICE,
     "free of charge to any person",
     "Mİt license and mit licenſe",
+    "see the license file for more details now\n" * 8,
+    "some words before " * 50 + NOTICE + " and after" * 50,
 ]
 
 
@@ -33,6 +35,7 @@ def test_names_equal_brute_force_and_texts_are_found(spark):
     assert sorted(map(str, [(r[0], *r[1:6]) for r in found])) == sorted(map(str, [(r[0], *expected(r[1])) for r in rows]))
     by_id = {r.doc_id: r for r in found}
     assert by_id[103].labels == "mit" and by_id[103].name_labels == "" and 0.6 <= by_id[103].score < 1
-    assert by_id[104].labels == ""
+    assert by_id[104].labels == by_id[106].labels == ""
+    assert by_id[107].labels == "mit" and by_id[107].score == by_id[103].score
     assert by_id[101].labels == "apache,gpl" and by_id[101].score == 1
     assert scan_licenses(documents(spark).limit(0)).count() == 0

@@ -55,7 +55,8 @@ def scan_licenses(
     distance to their places there lie on one diagonal and vote for it;
     diagonals at most ``max_drift`` words apart merge, which allows for
     inserted and missing words. A span counts if it has all pairs of a name,
-    or ``min_score`` of those of a text.
+    or ``min_score`` of those of a text within a stretch at most ``max_drift``
+    words longer than the text; a pair's repeats there count once.
 
     A null text counts as empty. Repeated rows each get a row; an empty table
     gives no rows; other columns are ignored.
@@ -91,27 +92,42 @@ def scan_licenses(
     hits = rolling.join(F.broadcast(places), same)
     votes = hits.groupBy(
         "row", "id", "n_words", "template", "label", "is_name", "pairs", (F.col("at") - F.col("place")).alias("diagonal")
-    ).agg(F.count("*").alias("votes"))
-    return _spans(votes, min_score, max_drift).withColumnRenamed("id", id_column)
+    ).agg(F.collect_list("place").alias("places"))
+    lengths = sorted({len(words) - 1 for words, _, is_name in templates if not is_name})
+    return _spans(votes.withColumn("votes", F.size("places")), lengths, min_score, max_drift).withColumnRenamed("id", id_column)
 
 
 def _pair_hash(a: Column, b: Column) -> Column:
     return F.xxhash64(a, b)
 
 
-def _spans(votes: DataFrame, min_score: float, max_drift: int) -> DataFrame:
+def _spans(votes: DataFrame, lengths: list[int], min_score: float, max_drift: int) -> DataFrame:
     by_template = Window.partitionBy("row", "template").orderBy("diagonal")
     jump = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(by_template) > max_drift, F.lit(False))
     # Names must stand word for word, so each of their diagonals is a span of its own.
-    spans = (
+    chained = (
         votes.withColumn("span", F.when(F.col("is_name"), F.col("diagonal")).otherwise(F.lit(0)))
         .withColumn("jump", jump.cast("int"))
         .withColumn("span", F.col("span") + F.when(F.col("is_name"), 0).otherwise(F.sum("jump").over(by_template)))
-        .groupBy("row", "id", "n_words", "template", "label", "is_name", "pairs", "span")
-        .agg(F.sum("votes").alias("votes"), F.min("diagonal").alias("start"))
-        .withColumn("share", F.least(F.lit(1.0), F.col("votes") / F.col("pairs")))
     )
     real = F.col("template") != EVERY_DOCUMENT
+    # Chains of diagonals can be of any length and repeat pairs, so those with enough votes are
+    # verified: how many different places of the text does one stretch of its length have?
+    by_span = Window.partitionBy("row", "template", "span")
+    enough = real & ~F.col("is_name") & (F.sum("votes").over(by_span) >= min_score * F.col("pairs"))
+    places = F.when(F.col("enough"), F.col("places")).otherwise(F.array(F.lit(None).cast("int")))
+    hits = chained.withColumn("enough", enough).withColumn("place", F.explode(places))
+    hits = hits.withColumn("at", F.col("diagonal") + F.col("place"))
+    covered = F.lit(0)
+    for pairs in lengths:
+        stretch = by_span.orderBy("at").rangeBetween(0, pairs + max_drift - 1)
+        covered = F.when(F.col("pairs") == pairs, F.size(F.collect_set("place").over(stretch))).otherwise(covered)
+    spans = (
+        hits.withColumn("covered", F.when(F.col("is_name"), F.col("votes")).otherwise(covered))
+        .groupBy("row", "id", "n_words", "template", "label", "is_name", "pairs", "span")
+        .agg(F.max("covered").alias("votes"), F.min("diagonal").alias("start"))
+        .withColumn("share", F.col("votes") / F.col("pairs"))
+    )
     named = real & F.col("is_name") & (F.col("votes") == F.col("pairs"))
     found = named | (real & ~F.col("is_name") & (F.col("share") >= min_score))
     labels = lambda which: F.array_join(F.array_sort(F.collect_set(F.when(which, F.col("label")))), ",")
