@@ -1,7 +1,9 @@
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.odd_rows import documents
+from visitledger.llm import mixture
 from visitledger.llm.mixture import _rake, keep_sampled, sample_to_targets
 
 
@@ -30,3 +32,14 @@ def test_odd_rows(spark):
     assert keep_sampled(docs, targets, keep=1.0).count() == sample_to_targets(docs, targets, keep=1.0).count()
     assert sample_to_targets(docs, {"lang": 1.0}, keep=1.0).count() == docs.count()
     assert keep_sampled(docs.limit(0), targets).count() == sample_to_targets(docs.limit(0), targets).count() == 0
+
+
+def test_many_sources_keep_their_names_and_targets(spark, monkeypatch):
+    rows = [(i, "word " * (1 + i % 7), "en" if i % 3 else "de", f"site{i % 300}") for i in range(900)]
+    docs, targets = documents(spark, rows), {"source": 0.5, "lang": 0.8}
+    found = {r.doc_id: r for r in sample_to_targets(docs, targets, keep=0.8, rounds=3).collect()}
+    assert all(r.source == rows[i][3] for i, r in found.items())
+    assert len({r.source for r in found.values()}) > 250
+    monkeypatch.setattr(mixture, "MAX_LOCAL_CELLS", 0)
+    again = {r.doc_id: r.probability for r in sample_to_targets(docs, targets, keep=0.8, rounds=3).collect()}
+    assert again == pytest.approx({i: r.probability for i, r in found.items()})

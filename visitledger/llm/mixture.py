@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from visitledger.session import materialize
 
-REST = "(rest)"
 PROFILE_SIZE = 256
+MAX_LOCAL_CELLS = 100_000
 
 
 def fit_topics(docs: DataFrame, topics: int = 8, fit_docs: int = 2000, text_column: str = "text") -> np.ndarray:
@@ -61,7 +61,6 @@ def sample_to_targets(
     flatten: dict[str, float],
     keep: float = 0.7,
     topics: int = 8,
-    max_categories: int = 200,
     rounds: int = 50,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -80,12 +79,12 @@ def sample_to_targets(
     has; its ratio of raked to present words is the probability. A row is
     chosen by a hash of id and text, so a rerun chooses the same rows.
 
-    Beyond the ``max_categories`` largest, the categories of a column form one
-    together; a null is a category. Null and empty texts have no words, and
+    Every category has a target of its own, however many there are; a null is
+    a category. Null and empty texts have no words, and
     the chance of their combination. An empty table gives no rows; other
     columns are ignored.
     """
-    chosen = _choose(docs, flatten, keep, topics, max_categories, rounds, id_column, text_column)
+    chosen = _choose(docs, flatten, keep, topics, rounds, id_column, text_column)
     return chosen.select(
         F.col("_id").alias(id_column), *[F.col(f"_{c}").alias(c) for c in flatten], "n_words", "probability"
     )
@@ -103,7 +102,6 @@ def _choose(
     flatten: dict[str, float],
     keep: float,
     topics: int = 8,
-    max_categories: int = 200,
     rounds: int = 50,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -116,16 +114,15 @@ def _choose(
     described = materialize(described, "mixture")
     totals = materialize(described.groupBy(*columns).agg(F.sum("n_words").alias("words")), "mixture-totals")
     rows = _describe(docs, flatten, centres, id_column, text_column, whole_rows=True) if whole_rows else described
-    for column in columns:
-        sizes = totals.groupBy(column).agg(F.sum("words").alias("n"))
-        names = [r[0] for r in sizes.orderBy(F.desc("n"), column).limit(max_categories).collect()]
-        fold = F.when(F.col(column).isin(names), F.col(column)).otherwise(REST)
-        totals, rows = totals.withColumn(column, fold), rows.withColumn(column, fold)
-    cells = totals.groupBy(*columns).agg(F.sum("words").alias("words")).collect()
-    chances = [(*c[:-1], float(r)) for c, r in zip(cells, _rake(cells, list(flatten.values()), keep, rounds))]
-    schema = ", ".join([*[f"{c} string" for c in columns], "probability double"])
-    # At most max_categories + 1 names per column, however many rows there are.
-    table = F.broadcast(docs.sparkSession.createDataFrame(chances, schema))
+    exponents = list(flatten.values())
+    if totals.count() <= MAX_LOCAL_CELLS:
+        cells = totals.collect()
+        chances = [(*c[:-1], float(r)) for c, r in zip(cells, _rake(cells, exponents, keep, rounds))]
+        schema = ", ".join([*[f"{c} string" for c in columns], "probability double"])
+        # Read back from files, the table has a known size, by which Spark chooses the join.
+        table = materialize(docs.sparkSession.createDataFrame(chances, schema).coalesce(1), "mixture-chances")
+    else:
+        table = _rake_table(totals, columns, exponents, keep, rounds)
     chosen = rows.join(table, columns).where("_draw < probability")
     return chosen.select("_row.*") if whole_rows else chosen
 
@@ -174,3 +171,25 @@ def _rake(cells: list, exponents: list[float], keep: float, rounds: int) -> np.n
             now = np.bincount(group, goal)
             goal = np.minimum(present, goal * (wanted / np.maximum(now, 1e-9))[group])
     return np.where(present > 0, goal / np.maximum(present, 1e-9), keep)
+
+
+def _rake_table(totals: DataFrame, columns: list[str], exponents: list[float], keep: float, rounds: int) -> DataFrame:
+    """``_rake`` for more combinations than the driver should hold: the columns and ``probability``."""
+    present = float(totals.agg(F.sum("words")).first()[0] or 0)
+    if not present:
+        return totals.select(*columns, F.lit(float(keep)).alias("probability"))
+    margins = []
+    for column, exponent in zip(columns, exponents):
+        sizes = totals.groupBy(column).agg(F.sum("words").alias("now")).where("now > 0")
+        sizes = materialize(sizes.select(column, F.pow(F.col("now") / present, F.lit(exponent)).alias("wanted")), "margin")
+        scale = keep * present / sizes.agg(F.sum("wanted")).first()[0]
+        margins.append((column, sizes.withColumn("wanted", F.col("wanted") * scale)))
+    cells = totals.withColumn("goal", F.col("words") * F.lit(float(keep)))
+    for _ in range(rounds):
+        for column, wanted in margins:
+            now = cells.groupBy(column).agg(F.sum("goal").alias("now"))
+            factors = now.join(wanted, column).select(column, (F.col("wanted") / F.greatest("now", F.lit(1e-9))).alias("factor"))
+            goal = F.least(F.col("words").cast("double"), F.col("goal") * F.coalesce("factor", F.lit(0.0)))
+            cells = materialize(cells.join(factors, column, "left").withColumn("goal", goal).drop("factor"), "raked")
+    chance = F.when(F.col("words") > 0, F.col("goal") / F.col("words")).otherwise(F.lit(float(keep)))
+    return cells.select(*columns, chance.alias("probability"))
