@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import string
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitledger.llm import (
@@ -11,9 +13,12 @@ from visitledger.llm import (
     language_model,
     license_scan,
     link_trust,
+    merkle,
     mixture,
     packing,
+    quality_model,
     simhash,
+    token_alignment,
     vector_search,
     web_archive,
 )
@@ -99,3 +104,37 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document by SimHash."""
     groups = simhash.near_duplicates(_table(spark, folder, "documents"), shingle_words=4, max_bits=4)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies match over every document."""
+    return token_alignment.align_tokens(_table(spark, folder, "documents"))
+
+
+def proven_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Check every document against a Merkle manifest, a fifth of them after their case was lost.
+
+    The fifth, by a checksum of the id, plays a copy that lower-cased its texts.
+    """
+    docs = _table(spark, folder, "documents")
+    lost_case = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    claimed = {"text": F.when(lost_case, _ascii_lower("text")).otherwise(F.col("text"))}
+    manifest = merkle.build_manifest(docs, ["doc_id", "source", "lang", "n_chars", "text"], claimed)
+    return merkle.prove(manifest).withColumnRenamed("id", "doc_id")
+
+
+def _ascii_lower(column: str) -> Column:
+    return F.translate(column, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learnt from the labels of four fifths of them.
+
+    Documents whose id has checksum 0 modulo 5 are held out, for measuring.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    docs = _table(spark, folder, "documents")
+    trees = quality_model.train(docs, _table(spark, folder, "labels").where(~held_out), "quality")
+    return quality_model.score_quality(docs, trees).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
