@@ -31,5 +31,14 @@ def test_pieces_restore_every_document_and_fill_every_sequence(spark):
     assert sorted(found, key=str) == sorted(wanted, key=str)
 
 
+def test_a_million_line_ends_and_a_text_in_parts(spark):
+    texts = ["\n" * 1_100_000, "a  long   text, in words " * 50_000]
+    found = pack_documents(documents(spark, [(i, text, "en", "a") for i, text in enumerate(texts)]), sequence_tokens=10**9)
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for piece in found.collect():
+        wanted = tokenizer.encode(texts[piece.doc_id], add_special_tokens=False).ids
+        assert np.frombuffer(piece.token_ids, dtype="<u4").tolist() == [*wanted, 1]
+
+
 def test_empty_table(spark):
     assert pack_documents(documents(spark).limit(0)).count() == 0

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from base64 import b64decode
+from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -15,6 +17,8 @@ from tokenizers import Tokenizer
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The faster encoder fails on runs of about a million spaces or line ends.
 LONG_WORD = 10_000
+# Characters of a text whose words are in memory at a time.
+PART_CHARS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -53,3 +57,12 @@ class WordEncoder:
             self.long = Tokenizer.from_str(self.files.tokenizer.decode())
             self.long.encode_special_tokens = True
         return self.long.encode(word, add_special_tokens=False).ids
+
+
+def parts(text: str, word_start: re.Pattern) -> Iterator[str]:
+    """A very long text in parts that begin where a word starts."""
+    begin = 0
+    while len(text) - begin > PART_CHARS and (found := word_start.search(text, begin + PART_CHARS)):
+        yield text[begin : found.start()]
+        begin = found.start()
+    yield text[begin:]

@@ -2,28 +2,25 @@
 
 from __future__ import annotations
 
-import json
-import os
 import re
-from base64 import b64decode
+import struct
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitledger.llm.byte_bpe import VocabularyFiles, WordEncoder, parts
 from visitledger.session import materialize
 
 # Byte-level BPE never merges across a space that precedes a visible character.
 WORD_START = re.compile(r"(?= \S)")
-# How the vocabulary's texts are split before byte pairs merge.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_CACHED_WORDS = 300_000
-BATCH_DOCS = 1000
+BATCH_DOCS = 200
+# A task keeps the ids of words with this many characters together, but of no very long word.
+CACHED_CHARS = 2_000_000
+LONGEST_CACHED_WORD = 100
 
 
 def pack_documents(
@@ -53,12 +50,11 @@ def pack_documents(
     partition. The partitions' totals, one number each, add up to the places
     where they begin; the second pass cuts with these.
     """
-    path = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
     tokens = materialize(
         source.mapInArrow(
-            _tokenize(Path(path).read_bytes(), _special_tokens(Path(path).with_suffix(".json")), end_token),
+            _tokenize(VocabularyFiles.read(ranks_file), end_token),
             f"id {id_type}, ids binary, part int, place long, doc_tokens long",
         ),
         "tokens",
@@ -74,38 +70,19 @@ def pack_documents(
     return pieces.withColumnRenamed("id", id_column)
 
 
-def _special_tokens(vocabulary: Path) -> dict[str, int]:
-    return {token["content"]: token["id"] for token in json.loads(vocabulary.read_bytes())["added_tokens"]}
-
-
-def _tokenize(
-    ranks: bytes, special: dict[str, int], end_token: int
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _tokenize(files: VocabularyFiles, end_token: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    special = files.special_tokens()
     # The longest first, as one special token may begin another. Without any, nothing matches.
     special_token = re.compile("(" + ("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or "(?!)") + ")")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = {b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        encoder = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=vocabulary, special_tokens={})
-        small = max(*vocabulary.values(), *special.values(), end_token) < 2**16
-        kind = np.dtype("<u2" if small else "<u4")
-        end = np.array([end_token], dtype=kind).tobytes()
-        whole = {token: np.array([number], dtype=kind).tobytes() for token, number in special.items()}
-        known = dict(whole)
+        words = _Words(WordEncoder(files), special, end_token)
         part, place = TaskContext.get().partitionId(), 0
         for batch in batches:
             for first in range(0, batch.num_rows, BATCH_DOCS):
                 some = batch.slice(first, BATCH_DOCS)
-                words = [
-                    [word for part in special_token.split(text or "") for word in WORD_START.split(part)]
-                    for text in some.column("text").to_pylist()
-                ]
-                if len(known) > MAX_CACHED_WORDS:
-                    known = dict(whole)
-                for word in {w for doc in words for w in doc if w not in known}:
-                    known[word] = np.array(encoder.encode_ordinary(word), dtype=kind).tobytes()
-                ids = [b"".join([*map(known.__getitem__, doc), end]) for doc in words]
-                counts = np.array([len(x) for x in ids], dtype=np.int64) // kind.itemsize
+                ids = [words.ids(text.as_py() or "", special_token) for text in some.column("text")]
+                counts = np.array([len(x) for x in ids], dtype=np.int64) // words.kind.itemsize
                 places = place + np.cumsum(counts) - counts
                 place += int(counts.sum())
                 yield pa.RecordBatch.from_arrays(
@@ -122,6 +99,41 @@ def _tokenize(
     return run
 
 
+class _Words(dict[str, bytes]):
+    """Token ids of the words met so far, as bytes that can be joined."""
+
+    def __init__(self, encoder: WordEncoder, special: dict[str, int], end_token: int):
+        self.encoder = encoder
+        small = max(*encoder.ranks.values(), *special.values(), end_token) < 2**16
+        self.kind = np.dtype("<u2" if small else "<u4")
+        self.special = {token: self._bytes([number]) for token, number in special.items()}
+        self.end = self._bytes([end_token])
+        self.chars = 0
+        self.update(self.special)
+
+    def _bytes(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self.kind.char}", *ids)
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._bytes(self.encoder.encode(word))
+        if len(word) <= LONGEST_CACHED_WORD:
+            self.chars += len(word)
+            self[word] = ids
+        return ids
+
+    def ids(self, text: str, special_token: re.Pattern) -> bytes:
+        """All token ids of a text and the end token."""
+        if self.chars > CACHED_CHARS:
+            self.clear()
+            self.update(self.special)
+            self.chars = 0
+        found = []
+        for ordinary in special_token.split(text):
+            for part in parts(ordinary, WORD_START):
+                found.append(b"".join(map(self.__getitem__, WORD_START.split(part))))
+        return b"".join([*found, self.end])
+
+
 def _cut(begins: dict[int, int], sequence_tokens: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     names = ["id", "start", "length", "token_ids", "doc_tokens", "sequence_id", "offset"]
 

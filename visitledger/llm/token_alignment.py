@@ -27,9 +27,9 @@ from visitledger.session import materialize
 # Neither vocabulary has a token that goes on past a visible character into a space.
 WORD_START = re.compile(r"(?<=\S)(?= )")
 SPACE = "▁"
-BATCH_DOCS = 200
+BATCH_DOCS = 100
 # A task forgets its words when they have this many characters together.
-CACHED_CHARS = 4_000_000
+CACHED_CHARS = 2_000_000
 # The most frequent pairs make up most links. They are counted where the documents lie, all others by a join.
 HOT_PAIRS = 2**12
 
