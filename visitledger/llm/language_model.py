@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from visitledger.session import materialize
 
-MAX_FREQUENT = 500_000
+# The most frequent words and pairs would be hot keys of the join; they are scored where the documents lie.
+MAX_FREQUENT = 50_000
 MAX_FILTER_BITS = 1 << 29
 MAX_BROADCAST_WORDS = 500_000
 MAX_CACHED_WORDS = 300_000
@@ -28,7 +29,7 @@ DOCS_AT_ONCE = 1000
 def score_documents(
     docs: DataFrame,
     backoff: float = 0.4,
-    min_count: int = 5,
+    min_count: int = 2,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
