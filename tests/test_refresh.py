@@ -1,5 +1,4 @@
 import datetime as dt
-import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from visitledger.operators.store import LoadRejected
 from visitledger.plans import loader, report
 from visitledger.plans.params import ReportParams
 from visitledger.schema import STORE_SCHEMA
+from visitledger.sources.report_tables import ReportDraft, ReportTables
 from visitledger.sources.store import StoredFactTable
 
 T = dt.datetime(2027, 3, 1, 0, 0, 0)
@@ -39,7 +39,7 @@ def empty_store(spark, path):
 def snapshot(spark, folder):
     out = {}
     for name in report.PUBLISHED_TABLES:
-        out[name] = sorted(map(tuple, spark.read.parquet(report.table(folder, name)).collect()), key=str)
+        out[name] = sorted(map(tuple, report.read_table(spark, folder, name).collect()), key=str)
     return out
 
 
@@ -64,7 +64,7 @@ def test_audit_identity_and_rerun(spark, workdir):
         k: v for k, v in first.items() if k != report.LOAD_LOG_TABLE
     }
     assert sorted(map(tuple, store.read().collect()), key=str) == first_store
-    log = spark.read.parquet(report.table(folder, report.LOAD_LOG_TABLE)).orderBy("Id").collect()
+    log = report.read_table(spark, folder, report.LOAD_LOG_TABLE).orderBy("Id").collect()
     assert [r["Id"] for r in log] == [1, 2] and log[0] == first[report.LOAD_LOG_TABLE][0]
 
 
@@ -82,7 +82,7 @@ def test_failed_merge_writes_the_audit_then_raises(spark, workdir):
     folder = f"{workdir}/report"
     with pytest.raises(LoadRejected):
         report.refresh_all(feed_df(spark, feed_rows(long_insurer=True)), dimension(spark), folder, PARAMS, store)
-    audit = spark.read.parquet(report.table(folder, report.AUDIT_TABLE)).collect()[0]
+    audit = report.read_table(spark, folder, report.AUDIT_TABLE).collect()[0]
     assert audit["Persistidos_SQL"] == 0 and audit["Registros_filtrados"] == 3
     assert store.read().count() == 0
 
@@ -91,10 +91,12 @@ def test_partial_refreshes_need_a_saved_detail(spark, workdir):
     with pytest.raises(report.DetailUnavailable):
         report.refresh_dashboard(spark, f"{workdir}/nothing")
     folder = f"{workdir}/empty"
-    spark.createDataFrame([], "Data date, Receita decimal(18,4)").write.parquet(report.table(folder, report.DETAIL_TABLE))
+    draft = ReportDraft(spark, folder)
+    draft.replace(report.DETAIL_TABLE, spark.createDataFrame([], "Data date, Receita decimal(18,4)"))
+    draft.publish()
     with pytest.raises(report.DetailUnavailable):
         report.refresh_rankings(spark, folder)
-    assert not os.path.exists(report.table(folder, report.TOP_INSURERS_TABLE))
+    assert report.TOP_INSURERS_TABLE not in ReportTables(spark, folder)
 
 
 def test_partial_refreshes_equal_the_full_refresh(spark, workdir):
@@ -123,3 +125,24 @@ def test_yearly_refreshes_log_all_records_received_so_far(spark, workdir):
         (2027, 3, 0, "10.01"),
     ]
     assert store.read().count() == 1
+
+
+@pytest.mark.parametrize("last_table", ["dim_clientes", "auditoria"])
+def test_a_stopped_refresh_leaves_the_report_before(spark, workdir, monkeypatch, last_table):
+    folder = f"{workdir}/report"
+    report.refresh_all(feed_df(spark, feed_rows()), dimension(spark), folder, PARAMS)
+    before = snapshot(spark, folder)
+    write = ReportDraft.replace
+
+    def stop(draft, name, rows):
+        if name == last_table:
+            raise KeyboardInterrupt
+        return write(draft, name, rows)
+
+    monkeypatch.setattr(ReportDraft, "replace", stop)
+    with pytest.raises(KeyboardInterrupt):
+        report.refresh_all(feed_df(spark, feed_rows()[:1]), dimension(spark), folder, PARAMS)
+    assert snapshot(spark, folder) == before
+    monkeypatch.undo()
+    report.refresh_all(feed_df(spark, feed_rows()[:1]), dimension(spark), folder, PARAMS)
+    assert len(snapshot(spark, folder)[report.DETAIL_TABLE]) == 1

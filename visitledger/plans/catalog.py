@@ -21,6 +21,7 @@ from visitledger.plans.params import ReportParams
 from visitledger.schema import BASE_COLUMNS, DEFAULT_KPI_START, DEFAULT_RUN_TIME, FEED_SCHEMA
 from visitledger.session import run_folder
 from visitledger.sources import blobs, tables
+from visitledger.sources.report_tables import ReportDraft
 from visitledger.sources.store import StoredFactTable
 
 PARAMS = ReportParams()
@@ -373,7 +374,7 @@ def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_audit(spark: SparkSession, folder: str) -> DataFrame:
     out, _ = _refresh(spark, folder)
-    return spark.read.parquet(report_plan.table(out, report_plan.AUDIT_TABLE))
+    return report_plan.read_table(spark, out, report_plan.AUDIT_TABLE)
 
 
 def run_audit_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -383,7 +384,7 @@ def run_audit_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 def append_load_log(spark: SparkSession, folder: str) -> DataFrame:
     out, _ = _refresh(spark, folder)
-    return spark.read.parquet(report_plan.table(out, report_plan.LOAD_LOG_TABLE))
+    return report_plan.read_table(spark, out, report_plan.LOAD_LOG_TABLE)
 
 
 def load_log_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -398,9 +399,9 @@ def _saved_detail(spark: SparkSession, folder: str) -> str:
     """Build and save the enriched detail in a new report folder."""
     out = run_folder(spark, "detail")
     flagged, _ = detail_plan.build_detail(_feed(spark, folder), tables.scan_dimension(spark, folder), PARAMS)
-    flagged.select(*detail_plan.DETAIL_PROVENANCE, *detail_plan.DETAIL_COLUMNS).write.parquet(
-        report_plan.table(out, report_plan.DETAIL_TABLE)
-    )
+    report = ReportDraft(spark, out)
+    report.replace(report_plan.DETAIL_TABLE, flagged.select(*detail_plan.DETAIL_PROVENANCE, *detail_plan.DETAIL_COLUMNS))
+    report.publish()
     return out
 
 

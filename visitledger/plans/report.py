@@ -40,7 +40,8 @@ from visitledger.plans.detail import (
 )
 from visitledger.plans.params import ReportParams
 from visitledger.schema import KEY_COLUMNS
-from visitledger.session import materialize_observed, path_exists
+from visitledger.session import materialize_observed
+from visitledger.sources.report_tables import ReportDraft, ReportTables
 from visitledger.sources.store import StoredFactTable
 
 # Table names of a report folder.
@@ -100,8 +101,9 @@ def table(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}"
 
 
-def _overwrite(df: DataFrame, folder: str, name: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(table(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of a report folder, as it was published last."""
+    return ReportTables(spark, folder).read(name)
 
 
 def latest_visits(
@@ -191,18 +193,17 @@ def merge_detail(detail: DataFrame, store: StoredFactTable, run_time: dt.datetim
     store.merge(batch, run_time)
 
 
-def publish_reports(detail: DataFrame, folder: str, top_n: int = 5) -> None:
+def write_reports(detail: DataFrame, report: ReportDraft, top_n: int = 5) -> None:
     """Write both rankings, the dashboard table and the month x pair pivot."""
-    _overwrite(reports.top_insurers(detail), folder, TOP_INSURERS_TABLE)
-    _overwrite(reports.top_procedures(detail), folder, TOP_PROCEDURES_TABLE)
-    _overwrite(reports.dashboard_series(detail, top_n), folder, DASHBOARD_TABLE)
-    _overwrite(reports.pivot_month_category_insurer(detail), folder, PIVOT_TABLE)
+    report.replace(TOP_INSURERS_TABLE, reports.top_insurers(detail))
+    report.replace(TOP_PROCEDURES_TABLE, reports.top_procedures(detail))
+    report.replace(DASHBOARD_TABLE, reports.dashboard_series(detail, top_n))
+    report.replace(PIVOT_TABLE, reports.pivot_month_category_insurer(detail))
 
 
-def append_load_log(spark: SparkSession, folder: str, audit: dict, note: str = "") -> DataFrame:
+def append_load_log(spark: SparkSession, report: ReportDraft, audit: dict, note: str = "") -> None:
     """Append one load-log record for a refresh; earlier records are kept."""
-    path = table(folder, LOAD_LOG_TABLE)
-    last = _load_log(spark, folder).agg(F.max("Id")).first()[0] or 0
+    last = _load_log(spark, report).agg(F.max("Id")).first()[0] or 0
     p90 = Decimal(audit["Percentil90_Receita"]).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
     row = (
         int(last) + 1,
@@ -213,9 +214,7 @@ def append_load_log(spark: SparkSession, folder: str, audit: dict, note: str = "
         (note or f"refresh; {audit['Registros_filtrados']} rows kept")[:200],
     )
     record = spark.createDataFrame([row], LOAD_LOG_SCHEMA)
-    record = record.withColumn("Execucao", F.col("Execucao").cast("timestamp_ntz"))
-    record.write.mode("append").parquet(path)
-    return record
+    report.append(LOAD_LOG_TABLE, record.withColumn("Execucao", F.col("Execucao").cast("timestamp_ntz")))
 
 
 def refresh_all(
@@ -231,19 +230,21 @@ def refresh_all(
 
     ``recode`` changes values of the cleaned records before they are filtered
     and deduplicated. ``keep`` names further feed columns for the saved detail.
+    All tables are published together at the end; until then, and if the
+    refresh is stopped, ``folder`` shows the report before.
     """
     spark = feed.sparkSession
+    report = ReportDraft(spark, folder)
     visits, counters = latest_visits(feed, params, recode)
     enriched = enrich_dimension(visits, dimension)
     p90 = exact_percentile(materialize(enriched.select("Receita"), "revenue"), "Receita", "0.9")
     detail = flag_high_value(enriched, p90)
     written = Observation("detail_rows")
     counted = detail.select(*DETAIL_PROVENANCE, *DETAIL_COLUMNS, *keep).observe(written, F.count(F.lit(1)).alias("rows"))
-    _overwrite(counted, folder, DETAIL_TABLE)
-    saved = spark.read.parquet(table(folder, DETAIL_TABLE))
+    saved = report.replace(DETAIL_TABLE, counted)
     kept = int(written.get["rows"])
-    publish_reports(saved, folder, params.top_n)
-    _overwrite(dimension, folder, DIMENSION_TABLE)
+    write_reports(saved, report, params.top_n)
+    report.replace(DIMENSION_TABLE, dimension)
 
     persisted, error = 0, None
     if store is not None:
@@ -254,8 +255,9 @@ def refresh_all(
             error = exc
 
     audit = _audit_row(params, counters, kept, p90, persisted)
-    append_load_log(spark, folder, audit)
-    _overwrite(audit_frame(spark, audit), folder, AUDIT_TABLE)
+    append_load_log(spark, report, audit)
+    report.replace(AUDIT_TABLE, audit_frame(spark, audit))
+    report.publish()
     if error is not None:
         raise error
     return RefreshResult(publish_columns(saved), audit)
@@ -279,15 +281,14 @@ def refresh_by_year(
             refresh_all(received, dimension, folder, replace(params, run_time=end), store)
         except LoadRejected:
             continue
-    return _load_log(spark, folder)
+    return _load_log(spark, ReportTables(spark, folder))
 
 
-def _load_log(spark: SparkSession, folder: str) -> DataFrame:
-    """All load-log records of a report folder; none before its first refresh."""
-    path = table(folder, LOAD_LOG_TABLE)
-    if not path_exists(spark, path):
+def _load_log(spark: SparkSession, report: ReportTables) -> DataFrame:
+    """All load-log records of a report; none before its first refresh."""
+    if LOAD_LOG_TABLE not in report:
         return spark.createDataFrame([], LOAD_LOG_SCHEMA)
-    return spark.read.parquet(path)
+    return report.read(LOAD_LOG_TABLE)
 
 
 PUBLISHED_TABLES = [
@@ -304,7 +305,8 @@ PUBLISHED_TABLES = [
 
 def published_tables(spark: SparkSession, folder: str) -> DataFrame:
     """One row per table of a report folder: its name and row count."""
-    counts = [spark.read.parquet(table(folder, name)).select(F.lit(name).alias("tabela")) for name in PUBLISHED_TABLES]
+    report = ReportTables(spark, folder)
+    counts = [report.read(name).select(F.lit(name).alias("tabela")) for name in PUBLISHED_TABLES]
     union = counts[0]
     for part in counts[1:]:
         union = union.unionByName(part)
@@ -313,9 +315,10 @@ def published_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_saved_detail(spark: SparkSession, folder: str) -> DataFrame:
     """The saved enriched detail; raises DetailUnavailable if absent or empty."""
-    if not path_exists(spark, table(folder, DETAIL_TABLE)):
+    report = ReportTables(spark, folder)
+    if DETAIL_TABLE not in report:
         raise DetailUnavailable(f"no saved detail in {folder}")
-    detail = spark.read.parquet(table(folder, DETAIL_TABLE))
+    detail = report.read(DETAIL_TABLE)
     if detail.isEmpty():
         raise DetailUnavailable(f"the saved detail in {folder} has no rows")
     return detail
@@ -324,17 +327,19 @@ def read_saved_detail(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_dashboard(spark: SparkSession, folder: str, top_n: int = 5) -> DataFrame:
     """Rebuild the dashboard table from the saved detail and overwrite it."""
     detail = read_saved_detail(spark, folder)
-    _overwrite(reports.dashboard_series(detail, top_n), folder, DASHBOARD_TABLE)
-    return spark.read.parquet(table(folder, DASHBOARD_TABLE))
+    report = ReportDraft(spark, folder)
+    dashboard = report.replace(DASHBOARD_TABLE, reports.dashboard_series(detail, top_n))
+    report.publish()
+    return dashboard
 
 
 def refresh_rankings(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
-    """Rebuild both revenue rankings from the saved detail, one table each."""
+    """Rebuild both revenue rankings from the saved detail, one table each, published together."""
     detail = read_saved_detail(spark, folder)
-    _overwrite(reports.top_insurers(detail, n), folder, TOP_INSURERS_TABLE)
-    _overwrite(reports.top_procedures(detail, n), folder, TOP_PROCEDURES_TABLE)
-    insurers = spark.read.parquet(table(folder, TOP_INSURERS_TABLE))
-    procedures = spark.read.parquet(table(folder, TOP_PROCEDURES_TABLE))
+    report = ReportDraft(spark, folder)
+    insurers = report.replace(TOP_INSURERS_TABLE, reports.top_insurers(detail, n))
+    procedures = report.replace(TOP_PROCEDURES_TABLE, reports.top_procedures(detail, n))
+    report.publish()
     return insurers.select(
         F.lit("Operadora").alias("ranking"), "posicao", F.col("Operadora").alias("chave"), "Receita"
     ).unionByName(
