@@ -10,6 +10,7 @@ SQL = reference_sql()
 ODD_SUBSET = [
     "clean_report_profile", "normalize_for_load", "dedup_keep_last", "flag_high_value", "map_values_lookup", "run_audit",
     "monthly_revenue_by_segment_and_state", "customer_revenue_history",
+    "revenue_subtotals", "care_episodes",
 ]
 
 

@@ -156,3 +156,14 @@ def test_a_write_stopped_halfway_changes_nothing_and_can_be_repeated(spark, work
     loader.bulk_load(feed, table, mode, T1)
     assert table.read().count() == (2 if mode == "truncate" else 5)
     assert table.max_id() == max(r["Id"] for r in table.read().collect())
+
+
+@pytest.mark.parametrize("mode", ["append", "merge"])
+def test_loads_with_unreadable_customers_are_rejected(spark, workdir, mode):
+    rows = [feed_row("a.csv", 2, ClienteId="X1"), feed_row("a.csv", 3, ClienteId="Y2"), feed_row("a.csv", 4, ClienteId="7")]
+    batch = ops.store_batch(ops.staged_rows(feed_df(spark, rows)))
+    assert {r["invalid_customer"] for r in batch.collect()} == {"X1", "Y2", None}
+    store = StoredFactTable(spark, f"{workdir}/store")
+    with pytest.raises(ops.LoadRejected, match="2 visits"):
+        loader.bulk_load(feed_df(spark, rows), store, mode, dt.datetime(2027, 1, 1))
+    assert not store.exists()

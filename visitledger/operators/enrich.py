@@ -71,7 +71,7 @@ def enrich_dimension(
     return joined.select(*visits.columns, "Segmento")
 
 
-def _rank_values(values: DataFrame, lo_rank: int, hi_rank: int, n: int) -> tuple[Decimal, Decimal]:
+def values_at_ranks(values: DataFrame, lo_rank: int, hi_rank: int, n: int) -> tuple[Decimal, Decimal]:
     """Values at 0-based ranks lo_rank <= hi_rank of one column ``v`` of n rows."""
     lo_val, hi_val = None, None  # bracket bounds (inclusive); None = open
     below = 0  # rows strictly below the bracket
@@ -131,9 +131,13 @@ def exact_percentile(df: DataFrame, column: str = "Receita", p: str | float = "0
     h = Fraction(str(p)) * (n - 1)
     lo_rank = math.floor(h)
     hi_rank = math.ceil(h)
-    v_lo, v_hi = _rank_values(values, lo_rank, hi_rank, n)
-    frac = h - lo_rank
-    result = Decimal(v_lo) + (Decimal(v_hi) - Decimal(v_lo)) * Decimal(frac.numerator) / Decimal(frac.denominator)
+    v_lo, v_hi = values_at_ranks(values, lo_rank, hi_rank, n)
+    return interpolate(v_lo, v_hi, h - lo_rank)
+
+
+def interpolate(low: Decimal, high: Decimal, share: Fraction) -> Decimal:
+    """The value ``share`` of the way from ``low`` to ``high``, to six places."""
+    result = Decimal(low) + (Decimal(high) - Decimal(low)) * Decimal(share.numerator) / Decimal(share.denominator)
     return result.quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP)
 
 

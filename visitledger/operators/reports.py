@@ -193,6 +193,31 @@ def revenue_by_segment_and_state(detail: DataFrame) -> DataFrame:
     )
 
 
+def revenue_subtotals(detail: DataFrame) -> DataFrame:
+    """Revenue, rows and customers by month, segment and state, with all subtotals.
+
+    ``nivel`` tells which columns a row totals: 4 for the month, 2 for the
+    segment, 1 for the state, added up. It also tells a missing segment or
+    state from a total, as both are null. An empty detail gives no rows.
+
+    Customers are not additive, so rows are first summed by customer; only
+    these sums are repeated for the eight levels.
+    """
+    by_customer = (
+        detail.groupBy(month_label("Data").alias("Mes"), "Segmento", "UF", "ClienteId")
+        .agg(F.sum("Receita").alias("Receita"), F.count(F.lit(1)).alias("linhas"))
+    )
+    return (
+        by_customer.cube("Mes", "Segmento", "UF")
+        .agg(
+            F.grouping_id().cast("int").alias("nivel"),
+            F.sum("Receita").cast(SUM_TYPE).alias("Receita"),
+            F.sum("linhas").alias("linhas"),
+            F.count_distinct("ClienteId").alias("clientes"),
+        )
+    )
+
+
 def customer_revenue_history(detail: DataFrame) -> DataFrame:
     """Revenue and visits per customer series and year, with the series' span.
 

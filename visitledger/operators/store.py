@@ -40,10 +40,21 @@ def integer_customer(c: str = "ClienteId") -> Column:
     return F.when(F.col(c) == "", F.lit(0).cast("bigint")).otherwise(F.col(c).try_cast("bigint"))
 
 
+def unreadable_customer() -> Column:
+    """True for a staged row whose customer id is given but not a number."""
+    return F.coalesce(F.col("ClienteId") != "", F.lit(False)) & integer_customer().isNull()
+
+
 def store_batch(staged: DataFrame, order: Column | None = None) -> DataFrame:
-    """One staged row per stored key (integer customer id), the last in order."""
-    keyed = staged.withColumn("ClienteId", integer_customer())
-    return keep_last(keyed, KEY_COLUMNS, feed_read_order() if order is None else order)
+    """One staged row per stored key (integer customer id), the last in order.
+
+    Customers whose id is not a number stay apart by its text, in the column
+    ``invalid_customer``; a load with any of them is rejected.
+    """
+    keyed = staged.withColumns(
+        {"invalid_customer": F.when(unreadable_customer(), F.col("ClienteId")), "ClienteId": integer_customer()}
+    )
+    return keep_last(keyed, [*KEY_COLUMNS, "invalid_customer"], feed_read_order() if order is None else order)
 
 
 def constraint_violations(staged: DataFrame) -> DataFrame:
@@ -96,8 +107,7 @@ def too_long() -> Column:
 
 def misfit_reason() -> Column:
     """Why the store cannot hold a staged row; null when it can."""
-    unreadable = (F.col("ClienteId") != "") & integer_customer().isNull()
-    return F.when(too_long(), F.lit("texto_longo")).when(unreadable, F.lit("cliente_invalido"))
+    return F.when(too_long(), F.lit("texto_longo")).when(unreadable_customer(), F.lit("cliente_invalido"))
 
 
 def width_violations(staged: DataFrame) -> DataFrame:
@@ -106,14 +116,20 @@ def width_violations(staged: DataFrame) -> DataFrame:
 
 
 def batch_metrics() -> dict:
-    """Counters gathered while a staged batch is written: rows and width breaches."""
-    return {"rows": F.count(F.lit(1)), "too_long": F.count_if(too_long())}
+    """Counters gathered while a staged batch is written: rows, width breaches and unreadable customers."""
+    return {
+        "rows": F.count(F.lit(1)),
+        "too_long": F.count_if(too_long()),
+        "invalid_customers": F.count("invalid_customer"),
+    }
 
 
 def check_batch_metrics(metrics: dict) -> None:
-    """Raise LoadRejected when the written batch had a width breach."""
+    """Raise LoadRejected when the written batch has rows that the store cannot hold."""
     if metrics["too_long"]:
         raise LoadRejected("a staged text exceeds the stored column width")
+    if metrics["invalid_customers"]:
+        raise LoadRejected(f"{metrics['invalid_customers']} visits have a customer id that is not a number")
 
 
 def check_constraints(staged: DataFrame, keys_unique: bool = False) -> None:

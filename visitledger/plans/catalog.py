@@ -12,10 +12,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitledger.operators import billing, clean, enrich, filters, mapping, quality, reports, store
+from visitledger.operators import (
+    billing,
+    clean,
+    enrich,
+    episodes,
+    filters,
+    mapping,
+    quality,
+    reports,
+    store,
+    suggestions,
+)
 from visitledger.operators.dedup import dedup_keep_last as dedup_rows
 from visitledger.plans import detail as detail_plan
-from visitledger.plans import landing, loader
+from visitledger.plans import incremental, landing, loader
 from visitledger.plans import report as report_plan
 from visitledger.plans.params import ReportParams
 from visitledger.schema import BASE_COLUMNS, DEFAULT_KPI_START, DEFAULT_RUN_TIME, FEED_SCHEMA
@@ -395,6 +406,28 @@ def load_log_history(spark: SparkSession, folder: str) -> DataFrame:
     return report_plan.refresh_by_year(_feed(spark, folder), tables.scan_dimension(spark, folder), out, PARAMS, target)
 
 
+def revenue_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue by month, segment and state, with every subtotal."""
+    return reports.revenue_subtotals(_aggregated_detail(spark, folder))
+
+
+def care_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored visits as episodes of care."""
+    return episodes.care_episodes(_stored(spark, folder), max_gap_days=30)
+
+
+def suggest_insurer_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical names for the insurer spellings that the map lacks."""
+    insurers = _feed(spark, folder).select("Operadora")
+    return suggestions.suggest_names(insurers, tables.read_insurer_map(spark, folder), "Operadora")
+
+
+def refresh_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """The report's months after each quarter of arrivals, taken in one by one."""
+    report = incremental.IncrementalReport(spark, run_folder(spark, "incremental"), PARAMS)
+    return incremental.refresh_by_quarter(_feed(spark, folder), tables.scan_dimension(spark, folder), report)
+
+
 def _saved_detail(spark: SparkSession, folder: str) -> str:
     """Build and save the enriched detail in a new report folder."""
     out = run_folder(spark, "detail")

@@ -345,8 +345,30 @@ SELECT {_CHAVE} AS Chave, CAST(year(Data) AS INTEGER) AS Ano,
     strftime(max(max(Data)) OVER (PARTITION BY {_CHAVE}), '%Y-%m') AS UltimoMes
 FROM detail GROUP BY 1, 2"""
 
+REVENUE_SUBTOTALS = f"""WITH {_DETAIL}
+SELECT Mes, Segmento, UF, CAST(grouping(Mes, Segmento, UF) AS INTEGER) AS nivel,
+    CAST(sum(Receita) AS DECIMAL(28,4)) AS Receita, CAST(count(*) AS BIGINT) AS linhas,
+    CAST(count(DISTINCT ClienteId) AS BIGINT) AS clientes
+FROM (SELECT strftime(Data, '%Y-%m') AS Mes, Segmento, UF, Receita, ClienteId FROM detail)
+GROUP BY CUBE (Mes, Segmento, UF)"""
+
 # ---------------------------------------------------------------- stored fact
 
+CARE_EPISODES = """WITH marked AS (
+    SELECT *, CASE WHEN Data - lag(Data) OVER (PARTITION BY ClienteId ORDER BY Data) <= 30 THEN 0 ELSE 1 END AS begins
+    FROM stored_visits WHERE Data IS NOT NULL AND ClienteId IS NOT NULL
+),
+numbered AS (
+    SELECT *, sum(begins) OVER (PARTITION BY ClienteId ORDER BY Data ROWS UNBOUNDED PRECEDING) AS episodio FROM marked
+),
+episodes AS (
+    SELECT ClienteId, CAST(episodio AS INTEGER) AS episodio, min(Data) AS inicio, max(Data) AS fim,
+        count(*) AS visitas, count(DISTINCT Procedimento) AS procedimentos,
+        CAST(coalesce(sum(Receita), 0) AS DECIMAL(28,2)) AS Receita
+    FROM numbered GROUP BY ClienteId, episodio
+)
+SELECT *, CAST(inicio - lag(fim) OVER (PARTITION BY ClienteId ORDER BY episodio) AS INTEGER) AS intervalo FROM episodes"""
+
 _RANGE = "Data >= DATE '2024-01-01'"
 
 KPI_SUMMARY = """SELECT CAST(count(*) AS BIGINT) AS Linhas, CAST(sum(Receita) AS DECIMAL(28,2)) AS ReceitaTotal,
@@ -548,6 +570,6 @@ def reference_sql() -> dict[str, str]:
         "insurer_monthly_revenue", "quality_counters", "reject_invalid_rows", "file_quality_summary",
         "late_arrival_report", "scan_dimension", "dimension_duplicates", "union_by_name", "run_audit",
         "map_values_lookup", "constraint_violations", "merge_change_summary", "stamp_load_date",
-        "revenue_restatement", "double_billed_visits",
+        "revenue_restatement", "double_billed_visits", "revenue_subtotals", "care_episodes",
     ]
     return {name: globals()[name.upper()] for name in names}

@@ -154,7 +154,7 @@ def latest_visits(
     return written.where(has_row).select("_row.*"), {**counters, "files": files}
 
 
-def _audit_row(params: ReportParams, counters: dict, kept: int, p90: Decimal, persisted: int) -> dict:
+def audit_row(params: ReportParams, counters: dict, kept: int, p90: Decimal, persisted: int) -> dict:
     return {
         "Execucao": params.run_time,
         "Periodo_inicio": parse_bound(params.period_start),
@@ -193,12 +193,21 @@ def merge_detail(detail: DataFrame, store: StoredFactTable, run_time: dt.datetim
     store.merge(batch, run_time)
 
 
-def write_reports(detail: DataFrame, report: ReportDraft, top_n: int = 5) -> None:
-    """Write both rankings, the dashboard table and the month x pair pivot."""
-    report.replace(TOP_INSURERS_TABLE, reports.top_insurers(detail))
-    report.replace(TOP_PROCEDURES_TABLE, reports.top_procedures(detail))
-    report.replace(DASHBOARD_TABLE, reports.dashboard_series(detail, top_n))
-    report.replace(PIVOT_TABLE, reports.pivot_month_category_insurer(detail))
+def write_reports(
+    by_insurer: DataFrame, by_procedure: DataFrame, by_customer: DataFrame, report: ReportDraft, top_n: int = 5
+) -> None:
+    """Write both rankings, the dashboard table and the month x pair pivot.
+
+    Each comes from the detail, or from revenue that is summed by what it shows.
+    """
+    report.replace_all(
+        {
+            TOP_INSURERS_TABLE: lambda: reports.top_insurers(by_insurer),
+            TOP_PROCEDURES_TABLE: lambda: reports.top_procedures(by_procedure),
+            DASHBOARD_TABLE: lambda: reports.dashboard_series(by_customer, top_n),
+            PIVOT_TABLE: lambda: reports.pivot_month_category_insurer(by_insurer),
+        }
+    )
 
 
 def append_load_log(spark: SparkSession, report: ReportDraft, audit: dict, note: str = "") -> None:
@@ -243,7 +252,7 @@ def refresh_all(
     counted = detail.select(*DETAIL_PROVENANCE, *DETAIL_COLUMNS, *keep).observe(written, F.count(F.lit(1)).alias("rows"))
     saved = report.replace(DETAIL_TABLE, counted)
     kept = int(written.get["rows"])
-    write_reports(saved, report, params.top_n)
+    write_reports(saved, saved, saved, report, params.top_n)
     report.replace(DIMENSION_TABLE, dimension)
 
     persisted, error = 0, None
@@ -254,7 +263,7 @@ def refresh_all(
         except Exception as exc:  # the audit is written before the failure is raised
             error = exc
 
-    audit = _audit_row(params, counters, kept, p90, persisted)
+    audit = audit_row(params, counters, kept, p90, persisted)
     append_load_log(spark, report, audit)
     report.replace(AUDIT_TABLE, audit_frame(spark, audit))
     report.publish()
