@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from visitledger.session import materialize
 
 # The most frequent words and pairs would be hot keys of the join; they are scored where the documents lie.
-MAX_FREQUENT = 50_000
+MAX_FREQUENT = 500_000
 MAX_FILTER_BITS = 1 << 29
 MAX_BROADCAST_WORDS = 500_000
 MAX_CACHED_WORDS = 300_000
@@ -63,14 +63,14 @@ def score_documents(
     )
     return (
         used.join(rest.select("gram", "gain"), "gram", "left")
-        .groupBy("row", "id")
+        .groupBy("row")
         .agg(
+            F.max("id").alias("id"),
             F.sum("n_words").alias("n_words"),
             F.sum(F.col("log_score") + F.col("n") * F.coalesce("gain", F.lit(0.0))).alias("log_score"),
         )
         .withColumn("mean_log_score", F.try_divide("log_score", "n_words"))
-        .drop("row")
-        .withColumnRenamed("id", id_column)
+        .select(F.col("id").alias(id_column), "n_words", "log_score", "mean_log_score")
     )
 
 
@@ -218,11 +218,12 @@ def _grams_of_documents(lookup, log_backoff: float) -> Callable[[Iterator[pa.Rec
             starts = np.flatnonzero(new)
             n = np.diff(np.append(starts, len(grams)))
             # The documents' own rows have no gram: n is 0, and any number spreads them over the partitions.
+            # Only they carry the id, to keep the others small.
             take = pa.array(np.concatenate([np.arange(size), owners[starts]]))
             none = np.zeros(len(starts), dtype=np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
-                    some.column("id").take(take),
+                    pa.concat_arrays([some.column("id"), pa.nulls(len(starts), some.column("id").type)]),
                     some.column("row").take(take),
                     pa.array(np.concatenate([some.column("row").to_numpy(), grams[starts]])),
                     pa.array(np.concatenate([np.zeros(size, dtype=np.int32), n.astype(np.int32)])),
