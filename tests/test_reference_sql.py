@@ -10,7 +10,8 @@ SQL = reference_sql()
 ODD_SUBSET = [
     "clean_report_profile", "normalize_for_load", "dedup_keep_last", "flag_high_value", "map_values_lookup", "run_audit",
     "monthly_revenue_by_segment_and_state", "customer_revenue_history",
-    "revenue_subtotals", "care_episodes",
+    "revenue_subtotals", "care_episodes", "project_final_revenue", "reconcile_sources",
+    "withdraw_files", "database_change_set",
 ]
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.feed_rows import feed_df, feed_row
 from visitledger.operators import store as ops
-from visitledger.plans import loader
+from visitledger.operators.dedup import IGNORE_CASE, dedup_keep_last
+from visitledger.plans import landing, loader
 from visitledger.schema import STORE_SCHEMA
 from visitledger.sources.store import StoredFactTable
 
@@ -167,3 +168,42 @@ def test_loads_with_unreadable_customers_are_rejected(spark, workdir, mode):
     with pytest.raises(ops.LoadRejected, match="2 visits"):
         loader.bulk_load(feed_df(spark, rows), store, mode, dt.datetime(2027, 1, 1))
     assert not store.exists()
+
+
+def test_keys_can_ignore_case_and_trailing_spaces(spark, workdir):
+    table = StoredFactTable(spark, f"{workdir}/store", collation=IGNORE_CASE)
+    loader.seed_store(table, stored_rows(spark))
+    rows = [
+        feed_row("b.csv", 2, ClienteId="1", Procedimento="prc0001", Receita="20"),
+        feed_row("b.csv", 3, ClienteId="1", Procedimento="Prc0001 ", Receita="30"),
+        feed_row("b.csv", 4, ClienteId="1", Procedimento="PRÇ0001", Receita="40"),
+    ]
+    feed = feed_df(spark, rows)
+    loader.bulk_load(feed, table, "merge", T1)
+    after = {(r["Id"], r["Procedimento"], r["Receita"]) for r in table.read().where("ClienteId = 1").collect()}
+    assert after == {(10, "PRC0001", 30), (13, "PRÇ0001", 40)}
+    with pytest.raises(ops.LoadRejected):
+        loader.bulk_load(feed.where("line_no = 2"), table, "append", T2)
+    staged = ops.staged_rows(feed)
+    assert dedup_keep_last(staged, IGNORE_CASE).count() == 2
+    assert dedup_keep_last(staged).count() == 3
+
+
+def test_applied_changes_leave_none_behind(spark, workdir):
+    rows = [
+        feed_row("b.csv", 2, ClienteId="1", Procedimento="prc0001", Receita="20"),
+        feed_row("b.csv", 3, ClienteId="2", Procedimento="PRC0001 ", Receita="10"),
+        feed_row("b.csv", 4, ClienteId="5", Receita="1"),
+        feed_row("b.csv", 5, ClienteId="3000000000", Receita="1"),  # over 32 bits
+    ]
+    feed, table = feed_df(spark, rows), stored_rows(spark)
+    changes = landing.database_change_set(feed, table, f"{workdir}/quarantine")
+    assert sorted((r["acao"], r["Id"], r["ClienteId"], r["Procedimento"], r["Receita"]) for r in changes.collect()) == [
+        ("insert", None, 5, "PRC0001", 1),
+        ("update", 10, 1, "PRC0001", 20),
+    ]
+    aside = spark.read.parquet(f"{workdir}/quarantine").collect()
+    assert [(r["file_name"], r["line_no"], r["motivo"]) for r in aside] == [("b.csv", 5, "cliente_invalido")]
+    done = changes.withColumns({"Id": F.coalesce("Id", F.lit(13)), "LoadDate": F.lit(T1)}).select(*table.columns)
+    applied = table.join(changes, "Id", "left_anti").unionByName(done)
+    assert landing.database_change_set(feed, applied, f"{workdir}/again").isEmpty()

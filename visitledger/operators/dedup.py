@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from visitledger.schema import KEY_COLUMNS, SOURCE_RANKS
 
+IGNORE_CASE = "UTF8_LCASE_RTRIM"
+
 
 def source_rank(c: str = "source") -> Column:
     """Rank of a source folder in read order; unknown sources come last."""
@@ -33,6 +35,15 @@ def stream_order() -> Column:
     return F.struct(F.col("received_at").alias("t"), F.col("file_name").alias("f"), F.col("line_no").alias("l"))
 
 
+def visit_key(collation: str | None = None) -> list[Column]:
+    """The natural key; with a collation, procedures that are equal under it are one.
+
+    ``IGNORE_CASE`` compares as databases commonly do: case and trailing spaces
+    don't matter, accents do.
+    """
+    return [F.collate(c, collation) if collation and c == "Procedimento" else F.col(c) for c in KEY_COLUMNS]
+
+
 def keep_last(df: DataFrame, key=KEY_COLUMNS, order: Column | None = None) -> DataFrame:
     """One row per key: the row that is greatest in ``order``.
 
@@ -51,6 +62,6 @@ def keep_last(df: DataFrame, key=KEY_COLUMNS, order: Column | None = None) -> Da
     return latest.select(*columns)
 
 
-def dedup_keep_last(df: DataFrame) -> DataFrame:
+def dedup_keep_last(df: DataFrame, collation: str | None = None) -> DataFrame:
     """Report-path dedup over cleaned and filtered feed records."""
-    return keep_last(df, KEY_COLUMNS, feed_read_order())
+    return keep_last(df, visit_key(collation), feed_read_order())

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from visitledger.functions.dates import ntz_literal
 from visitledger.operators.clean import normalize_for_load, project_for_storage
-from visitledger.operators.dedup import feed_read_order, keep_last
-from visitledger.schema import KEY_COLUMNS, STORE_COLUMNS, STORE_WIDTHS
+from visitledger.operators.dedup import feed_read_order, keep_last, visit_key
+from visitledger.schema import KEY_COLUMNS, STAGING_COLUMNS, STORE_COLUMNS, STORE_WIDTHS
 
 VALUE_COLUMNS = ["Operadora", "Categoria", "Qtde", "PrecoUnitario", "Receita"]
 
@@ -35,26 +35,27 @@ def staged_rows(feed: DataFrame) -> DataFrame:
     return project_for_storage(normalize_for_load(feed, keep=keep), keep=keep)
 
 
-def integer_customer(c: str = "ClienteId") -> Column:
+def integer_customer(c: str = "ClienteId", kind: str = "bigint") -> Column:
     """Stored customer id: the stripped text as an integer ('' is 0)."""
-    return F.when(F.col(c) == "", F.lit(0).cast("bigint")).otherwise(F.col(c).try_cast("bigint"))
+    return F.when(F.col(c) == "", F.lit(0).cast(kind)).otherwise(F.col(c).try_cast(kind))
 
 
-def unreadable_customer() -> Column:
-    """True for a staged row whose customer id is given but not a number."""
-    return F.coalesce(F.col("ClienteId") != "", F.lit(False)) & integer_customer().isNull()
+def unreadable_customer(kind: str = "bigint") -> Column:
+    """True for a staged row whose customer id is given but not a number of this type."""
+    return F.coalesce(F.col("ClienteId") != "", F.lit(False)) & integer_customer(kind=kind).isNull()
 
 
-def store_batch(staged: DataFrame, order: Column | None = None) -> DataFrame:
+def store_batch(staged: DataFrame, order: Column | None = None, collation: str | None = None) -> DataFrame:
     """One staged row per stored key (integer customer id), the last in order.
 
-    Customers whose id is not a number stay apart by its text, in the column
-    ``invalid_customer``; a load with any of them is rejected.
+    ``collation`` compares procedures as in ``visit_key``. Customers whose id is
+    not a number stay apart by its text, in the column ``invalid_customer``; a
+    load with any of them is rejected.
     """
     keyed = staged.withColumns(
         {"invalid_customer": F.when(unreadable_customer(), F.col("ClienteId")), "ClienteId": integer_customer()}
     )
-    return keep_last(keyed, [*KEY_COLUMNS, "invalid_customer"], feed_read_order() if order is None else order)
+    return keep_last(keyed, [*visit_key(collation), "invalid_customer"], feed_read_order() if order is None else order)
 
 
 def constraint_violations(staged: DataFrame) -> DataFrame:
@@ -105,9 +106,10 @@ def too_long() -> Column:
     return cond
 
 
-def misfit_reason() -> Column:
+def misfit_reason(customer_type: str = "bigint") -> Column:
     """Why the store cannot hold a staged row; null when it can."""
-    return F.when(too_long(), F.lit("texto_longo")).when(unreadable_customer(), F.lit("cliente_invalido"))
+    invalid = unreadable_customer(customer_type)
+    return F.when(too_long(), F.lit("texto_longo")).when(invalid, F.lit("cliente_invalido"))
 
 
 def width_violations(staged: DataFrame) -> DataFrame:
@@ -146,24 +148,53 @@ def check_constraints(staged: DataFrame, keys_unique: bool = False) -> None:
         raise LoadRejected("a natural key occurs more than once in the batch")
 
 
-def _key_condition(left: DataFrame, right: DataFrame) -> Column:
+def same_key(left: DataFrame, right: DataFrame, collation: str | None = None) -> Column:
+    """Whether rows of both sides have the same natural key; procedures are compared as in ``visit_key``."""
     cond = None
     for k in KEY_COLUMNS:
-        part = left[k].eqNullSafe(right[k])
+        sides = left[k], right[k]
+        if collation and k == "Procedimento":
+            sides = [F.collate(side, collation) for side in sides]
+        part = sides[0].eqNullSafe(sides[1])
         cond = part if cond is None else (cond & part)
     return cond
 
 
-def merge_rows(target: DataFrame, batch: DataFrame, run_time: dt.datetime) -> DataFrame:
+def pending_changes(target: DataFrame, batch: DataFrame, collation: str | None = None) -> DataFrame:
+    """The inserts and updates that bring a visit table up to date with a batch.
+
+    ``batch`` has one row per key. A row that no stored key equals is an
+    'insert' without Id. Each stored row that differs from the batch row of its
+    key is an 'update' with its own Id and spelling of the procedure. Nothing is
+    deleted, and applied changes leave none behind.
+    """
+    t, s = target.alias("t"), batch.alias("s")
+    new = F.col("t.Data").isNull()  # staged visits have a date, and keys are equal
+    differs = F.lit(False)
+    for v in VALUE_COLUMNS:
+        differs = differs | ~F.col(f"t.{v}").eqNullSafe(F.col(f"s.{v}"))
+    code = F.when(new, F.col("s.Procedimento")).otherwise(F.col("t.Procedimento"))
+    return (
+        s.join(t, same_key(s, t, collation), "left")
+        .where(new | differs)
+        .select(
+            F.when(new, "insert").otherwise("update").alias("acao"),
+            "t.Id",
+            *[(code if c == "Procedimento" else F.col(f"s.{c}")).alias(c) for c in STAGING_COLUMNS],
+        )
+    )
+
+
+def merge_rows(target: DataFrame, batch: DataFrame, run_time: dt.datetime, collation: str | None = None) -> DataFrame:
     """Full outer join of stored and staged rows; new keys have a null Id.
 
-    Matched rows take the staged values and the run time, keeping their Id;
+    Matched rows take the staged values and the run time, keeping their Id and key;
     unmatched stored rows are unchanged. ``touched`` marks staged keys and
     ``status`` says whether a key is new, changed, unchanged or untouched.
     """
     t = target.select(*STORE_COLUMNS).withColumn("_in_t", F.lit(True)).alias("t")
     s = batch.select(*KEY_COLUMNS, *VALUE_COLUMNS).withColumn("_in_s", F.lit(True)).alias("s")
-    joined = t.join(s, _key_condition(t, s), "full_outer")
+    joined = t.join(s, same_key(t, s, collation), "full_outer")
     in_s = F.col("s._in_s").isNotNull()
     in_t = F.col("t._in_t").isNotNull()
     differs = None
@@ -176,7 +207,8 @@ def merge_rows(target: DataFrame, batch: DataFrame, run_time: dt.datetime) -> Da
         .when(in_s, F.lit("unchanged"))
         .otherwise(F.lit("untouched"))
     )
-    pick = {c: F.when(in_s, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")) for c in [*KEY_COLUMNS, *VALUE_COLUMNS]}
+    pick = {c: F.when(in_t, F.col(f"t.{c}")).otherwise(F.col(f"s.{c}")) for c in KEY_COLUMNS}
+    pick |= {c: F.when(in_s, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")) for c in VALUE_COLUMNS}
     return joined.select(
         F.col("t.Id").alias("Id"),
         *[pick[c].alias(c) for c in STORE_COLUMNS if c in pick],

@@ -9,9 +9,12 @@ are those of ``ReportParams`` and ``visitledger.schema``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitledger.functions.dates import utc_date
 from visitledger.operators import (
     billing,
     clean,
@@ -26,7 +29,7 @@ from visitledger.operators import (
 )
 from visitledger.operators.dedup import dedup_keep_last as dedup_rows
 from visitledger.plans import detail as detail_plan
-from visitledger.plans import incremental, landing, loader
+from visitledger.plans import incremental, landing, loader, tracked_loads
 from visitledger.plans import report as report_plan
 from visitledger.plans.params import ReportParams
 from visitledger.schema import BASE_COLUMNS, DEFAULT_KPI_START, DEFAULT_RUN_TIME, FEED_SCHEMA
@@ -272,6 +275,17 @@ def double_billed_visits(spark: SparkSession, folder: str) -> DataFrame:
     return billing.double_billed_visits(dedup_keep_last(spark, folder))
 
 
+def project_final_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue of each month of the reporting period as estimated at its end."""
+    first, last = (dt.date.fromisoformat(d) for d in (PARAMS.period_start, PARAMS.period_end))
+    return billing.expected_revenue(revenue_restatement(spark, folder), first, last)
+
+
+def reconcile_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits billed by the clinics against those the insurers report."""
+    return billing.reconcile_sources(clean.clean_report(_feed(spark, folder)))
+
+
 def scan_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return tables.scan_dimension(spark, folder)
 
@@ -367,6 +381,24 @@ def bulk_load_merge(spark: SparkSession, folder: str) -> DataFrame:
     return _bulk_load(spark, folder, "merge")
 
 
+def withdraw_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Visits that change when the insurers' files of 2025 are taken back out of the store."""
+    out = run_folder(spark, "withdraw")
+    target = StoredFactTable(spark, report_plan.table(out, "stored_visits"))
+    loader.seed_store(target, _stored(spark, folder))
+    loads = tracked_loads.TrackedLoads(target, report_plan.table(out, "loads"))
+    feed = _feed(spark, folder)
+    loads.load(feed, report_plan.table(out, report_plan.QUARANTINE_TABLE), DEFAULT_RUN_TIME)
+    wrong = feed.where((F.col("source") == "operadoras") & (F.year(utc_date("received_at")) == 2025))
+    return loads.withdraw(wrong, DEFAULT_RUN_TIME).visits
+
+
+def database_change_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Inserts and updates that bring the database's visit table up to date with the feed."""
+    quarantine = report_plan.table(run_folder(spark, "change-set"), report_plan.QUARANTINE_TABLE)
+    return landing.database_change_set(_feed(spark, folder), _stored(spark, folder), quarantine)
+
+
 # ---------------------------------------------------------------- refresh jobs
 
 

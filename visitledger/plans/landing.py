@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from visitledger.operators.dedup import IGNORE_CASE
 from visitledger.operators.mapping import map_values_lookup
-from visitledger.operators.store import misfit_reason, staged_rows, store_batch
+from visitledger.operators.store import misfit_reason, pending_changes, staged_rows, store_batch
 from visitledger.plans.params import ReportParams
 from visitledger.plans.report import RefreshResult, refresh_all
 from visitledger.session import materialize, materialize_observed
@@ -57,6 +58,33 @@ def refresh_from_files(
     return refresh_all(feed, dimension, folder, params, recode=recode, keep=["extras"])
 
 
+def set_aside_misfits(feed: DataFrame, quarantine: str, customer_type: str = "bigint") -> tuple[DataFrame, dict]:
+    """Staged rows that the stored fact can hold, and how many rows were staged and set aside.
+
+    The others are written to the new folder ``quarantine`` with their file,
+    line and reason (``motivo``).
+    """
+    staged, counts = materialize_observed(
+        staged_rows(feed).withColumn("motivo", misfit_reason(customer_type)),
+        "staged",
+        {"rows": F.count(F.lit(1)), "misfits": F.count("motivo")},
+    )
+    staged.where("motivo is not null").write.parquet(quarantine)
+    return staged.where("motivo is null").drop("motivo"), counts
+
+
+def database_change_set(feed: DataFrame, table: DataFrame, quarantine: str, collation: str = IGNORE_CASE) -> DataFrame:
+    """The inserts and updates that bring a database's visit table up to date with the feed.
+
+    ``table`` is the present content of the database table, whose customer ids
+    have 32 bits and whose keys compare by ``collation``. See ``pending_changes``
+    for the rows returned and ``set_aside_misfits`` for ``quarantine``.
+    """
+    fitting, _ = set_aside_misfits(feed, quarantine, "int")
+    changes = pending_changes(table, store_batch(fitting, collation=collation), collation)
+    return changes.withColumn("ClienteId", F.col("ClienteId").cast("int"))
+
+
 def load_from_files(
     files: DataFrame,
     store: StoredFactTable,
@@ -73,13 +101,8 @@ def load_from_files(
     """
     read = Observation("records")
     feed = feed_records(files, delimiters).observe(read, F.count(F.lit(1)).alias("rows"))
-    staged, counts = materialize_observed(
-        staged_rows(feed).withColumn("motivo", misfit_reason()),
-        "staged",
-        {"rows": F.count(F.lit(1)), "misfits": F.count("motivo")},
-    )
-    staged.where("motivo is not null").write.parquet(quarantine)
-    fitting = staged.where("motivo is null").drop("motivo")
-    batch, persisted = materialize_observed(store_batch(fitting), "batch", {"rows": F.count(F.lit(1))})
+    fitting, counts = set_aside_misfits(feed, quarantine)
+    last = store_batch(fitting, collation=store.collation)
+    batch, persisted = materialize_observed(last, "batch", {"rows": F.count(F.lit(1))})
     store.merge(batch, run_time)
     return FileLoadReport(read.get["rows"], counts["rows"], counts["misfits"], persisted["rows"])

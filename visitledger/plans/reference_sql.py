@@ -512,6 +512,60 @@ STAMP_LOAD_DATE = f"""WITH {_MERGED}
 SELECT Data, ClienteId, Procedimento, LoadDate, touched FROM merged"""
 
 
+def _fitting(kind: str) -> str:
+    """Staged rows that the stored fact can hold, with customer ids of this integer type."""
+    return f"""{_STAGED},
+fitting AS (
+    SELECT * REPLACE (CASE WHEN ClienteId = '' THEN 0 ELSE try_cast(ClienteId AS {kind}) END AS ClienteId), {_RANK} AS rank
+    FROM staged
+    WHERE length(Operadora) <= 50 AND length(Procedimento) <= 50 AND length(Categoria) <= 10
+      AND (ClienteId = '' OR try_cast(ClienteId AS {kind}) IS NOT NULL)
+)"""
+
+
+_VALUES = "(Operadora, Categoria, Qtde, PrecoUnitario, Receita)"
+
+
+def _values(table: str) -> str:
+    return _VALUES.replace("(", f"({table}.").replace(", ", f", {table}.")
+
+
+WITHDRAW_FILES = f"""WITH {_fitting('BIGINT')},
+loaded AS (
+    SELECT Data, ClienteId, Procedimento, Operadora, Categoria, Qtde, PrecoUnitario, Receita, rank, file_name, line_no,
+        source = 'operadoras' AND year(timezone('UTC', received_at)) = 2025 AS wrong
+    FROM fitting
+    UNION ALL
+    SELECT Data, ClienteId, Procedimento, Operadora, Categoria, Qtde, PrecoUnitario, Receita, 0, '', 0, false
+    FROM stored_visits
+),
+before AS (
+    SELECT * FROM loaded QUALIFY row_number() OVER (
+        PARTITION BY Data, ClienteId, Procedimento ORDER BY rank DESC, file_name DESC, line_no DESC) = 1
+),
+after AS (
+    SELECT * FROM loaded WHERE NOT wrong QUALIFY row_number() OVER (
+        PARTITION BY Data, ClienteId, Procedimento ORDER BY rank DESC, file_name DESC, line_no DESC) = 1
+)
+SELECT b.Data, b.ClienteId, b.Procedimento, CASE WHEN a.rank IS NULL THEN 'removida' ELSE 'revertida' END AS acao,
+    b.Receita AS Receita_antes, a.Receita AS Receita_depois
+FROM before b LEFT JOIN after a ON a.Data IS NOT DISTINCT FROM b.Data AND a.ClienteId IS NOT DISTINCT FROM b.ClienteId
+    AND a.Procedimento IS NOT DISTINCT FROM b.Procedimento
+WHERE a.rank IS NULL OR {_values('a')} IS DISTINCT FROM {_values('b')}"""
+
+DATABASE_CHANGE_SET = f"""WITH {_fitting('INTEGER')},
+batch AS (
+    SELECT * FROM fitting QUALIFY row_number() OVER (
+        PARTITION BY Data, ClienteId, lower(rtrim(Procedimento, ' ')) ORDER BY rank DESC, file_name DESC, line_no DESC) = 1
+)
+SELECT CASE WHEN t.Data IS NULL THEN 'insert' ELSE 'update' END AS acao, t.Id, b.Data, b.ClienteId, b.Operadora,
+    CASE WHEN t.Data IS NULL THEN b.Procedimento ELSE t.Procedimento END AS Procedimento,
+    b.Categoria, b.Qtde, b.PrecoUnitario, b.Receita
+FROM batch b LEFT JOIN stored_visits t ON t.Data = b.Data AND t.ClienteId = b.ClienteId
+    AND lower(rtrim(t.Procedimento, ' ')) = lower(rtrim(b.Procedimento, ' '))
+WHERE t.Data IS NULL OR {_values('t')} IS DISTINCT FROM {_values('b')}"""
+
+
 # ---------------------------------------------------------------- corrections of the feed
 
 _FILTERED = f"""{_CLEAN},
@@ -555,6 +609,44 @@ FROM named n JOIN valid v USING (Data, cliente, codigo)
 WHERE (n.file_name, n.line_no) <> (v.last[2], v.last[3])"""
 
 
+PROJECT_FINAL_REVENUE = f"""WITH changes AS (SELECT Mes, Chegada, Novas + Correcoes AS valor FROM ({REVENUE_RESTATEMENT})),
+months AS (SELECT CAST(m AS DATE) AS m, datediff('month', m, DATE '2025-12-01') AS age
+    FROM generate_series(DATE '2023-05-01', DATE '2025-12-01', INTERVAL 1 MONTH) t(m)),
+known AS (
+    SELECT m, age, k, (SELECT coalesce(sum(valor), 0) FROM changes c
+        WHERE c.Mes = strftime(m, '%Y-%m') AND c.Chegada <= strftime(m + to_months(CAST(k AS INTEGER)), '%Y-%m')) AS v
+    FROM months, generate_series(0, 31) g(k) WHERE k <= age
+),
+growth AS (
+    SELECT a.k, CASE WHEN sum(a.v) = 0 THEN 1 ELSE CAST(sum(b.v) AS DOUBLE) / CAST(sum(a.v) AS DOUBLE) END AS g
+    FROM known a JOIN known b ON a.m = b.m AND b.k = a.k + 1 GROUP BY a.k
+)
+SELECT strftime(m, '%Y-%m') AS Mes, CAST(v AS DECIMAL(28,4)) AS Conhecida,
+    CAST(v AS DOUBLE) * coalesce((SELECT product(g ORDER BY growth.k) FROM growth WHERE growth.k >= age), 1) AS Prevista,
+    CAST(coalesce((SELECT sum(valor) FROM changes c WHERE c.Mes = strftime(m, '%Y-%m')), 0) AS DECIMAL(28,4)) AS Final
+FROM known WHERE k = age"""
+
+RECONCILE_SOURCES = f"""WITH {_CLEAN},
+named AS (
+    SELECT *, regexp_full_match(ClienteId, '[0-9]+') AND regexp_replace(lower(Procedimento), '{WS}|-', '', 'g') <> '' AS known,
+        CASE WHEN known THEN ltrim(ClienteId, '0') ELSE file_name END AS a,
+        CASE WHEN known THEN regexp_replace(lower(Procedimento), '{WS}|-', '', 'g') ELSE CAST(line_no AS VARCHAR) END AS b
+    FROM clean
+),
+last AS (
+    SELECT *, coalesce(known, false) AS matches FROM named
+    QUALIFY row_number() OVER (PARTITION BY source, Data, matches, a, b ORDER BY file_name DESC, line_no DESC) = 1
+),
+s AS (SELECT * FROM last WHERE source = 'sigsaude'), o AS (SELECT * FROM last WHERE source = 'operadoras')
+SELECT coalesce(s.Data, o.Data) AS Data,
+    s.file_name AS sigsaude_file_name, s.line_no AS sigsaude_line_no, s.Receita AS sigsaude_Receita,
+    o.file_name AS operadoras_file_name, o.line_no AS operadoras_line_no, o.Receita AS operadoras_Receita,
+    CASE WHEN o.file_name IS NULL THEN 'so_sigsaude' WHEN s.file_name IS NULL THEN 'so_operadoras'
+         WHEN s.Receita = o.Receita THEN 'igual' ELSE 'divergente' END AS situacao,
+    CAST(coalesce(o.Receita, 0) - coalesce(s.Receita, 0) AS DECIMAL(19,4)) AS diferenca
+FROM s FULL JOIN o ON s.Data = o.Data AND s.matches = o.matches AND s.a = o.a AND s.b = o.b"""
+
+
 def reference_sql() -> dict[str, str]:
     """Query name -> reference SQL, for every query that has one."""
     names = [
@@ -571,5 +663,6 @@ def reference_sql() -> dict[str, str]:
         "late_arrival_report", "scan_dimension", "dimension_duplicates", "union_by_name", "run_audit",
         "map_values_lookup", "constraint_violations", "merge_change_summary", "stamp_load_date",
         "revenue_restatement", "double_billed_visits", "revenue_subtotals", "care_episodes",
+        "project_final_revenue", "reconcile_sources", "withdraw_files", "database_change_set",
     ]
     return {name: globals()[name.upper()] for name in names}

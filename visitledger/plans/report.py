@@ -188,7 +188,8 @@ def audit_pairs(audit: DataFrame) -> DataFrame:
 def merge_detail(detail: DataFrame, store: StoredFactTable, run_time: dt.datetime) -> None:
     """Merge the saved detail into the stored fact."""
     staged = project_for_storage(detail, keep=DETAIL_PROVENANCE)
-    batch, metrics = materialize_observed(store_batch(staged, feed_read_order()), "merge-batch", batch_metrics())
+    last = store_batch(staged, feed_read_order(), store.collation)
+    batch, metrics = materialize_observed(last, "merge-batch", batch_metrics())
     check_batch_metrics(metrics)
     store.merge(batch, run_time)
 
