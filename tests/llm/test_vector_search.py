@@ -1,9 +1,10 @@
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from visitledger.llm.vector_search import exact_top_k
+from visitledger.llm.vector_search import _best_places, exact_top_k
 
 # Invented vectors, with ties, repeats and unusable ones.
 VECTORS = [(i, [math.sin(i * j) for j in range(1, 9)]) for i in range(60)]
@@ -39,3 +40,11 @@ def test_few_or_no_vectors(spark):
     assert exact_top_k(frame, F.col("vec_id") == 0, k=5).count() == 2
     assert exact_top_k(frame.limit(0), F.col("vec_id") == 0, k=5).count() == 0
     assert exact_top_k(frame.limit(1), F.lit(True), k=5).count() == 0
+
+
+def test_ties_hold_no_more_than_k_places():
+    scores = np.zeros((3, 5000))
+    scores[1, 4000] = 2
+    scores[2, 1:] = -np.inf
+    row, col = _best_places(scores, 3)
+    assert sorted(zip(row.tolist(), col.tolist())) == [(0, 0), (0, 1), (0, 2), (1, 0), (1, 1), (1, 4000), (2, 0)]

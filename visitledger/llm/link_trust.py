@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitledger.session import materialize
+from visitledger.session import materialize, materialize_observed
 
 ALLOW, BLOCK = "allow", "block"
 ABSOLUTE_LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
@@ -16,7 +17,7 @@ ABSOLUTE_LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?(?:[a-z][a-z0-9+.-]*:)?//([^/?
 def judge_urls(
     pages: DataFrame,
     rules: list[tuple[str, str]],
-    rounds: int = 10,
+    tolerance: float = 1e-6,
     damping: float = 0.85,
     max_distrust: float = 0.5,
     id_column: str = "page_id",
@@ -35,8 +36,9 @@ def judge_urls(
     of trust, which flows along links to other hosts and from a host to the
     domain above it; blocked pages are seeds of distrust, which flows against
     the links, to those who link to blocked hosts. Both are personalised
-    PageRanks with ``rounds`` rounds over the host graph. A host is blocked if
-    distrust makes up more than ``max_distrust`` of the two.
+    PageRanks over the host graph, repeated until what is still on its way is at
+    most ``tolerance`` of the whole. A host is blocked if distrust makes up more
+    than ``max_distrust`` of the two.
 
     A null url, or one without ``://``, has an empty host and path and is
     allowed; a null html has no links. Repeated rows each get a row; an empty
@@ -51,7 +53,7 @@ def judge_urls(
         F.regexp_extract_all(F.coalesce(html_column, F.lit("")), F.lit(ABSOLUTE_LINK), F.lit(1)).alias("targets"),
     )
     judged = materialize(judged.withColumn("judged", _longest_rule(rules)).select("*", "judged.*").drop("judged"), "urls")
-    scores = _host_scores(judged, rounds, damping)
+    scores = _host_scores(judged, tolerance, damping)
     distrusted = F.col("distrust") > max_distrust * (F.col("trust") + F.col("distrust"))
     return (
         judged.join(scores, "host", "left")
@@ -81,8 +83,12 @@ def _longest_rule(rules: list[tuple[str, str]]) -> Column:
     return fitting
 
 
-def _host_scores(judged: DataFrame, rounds: int, damping: float) -> DataFrame:
-    """Trust and distrust of each host, each summing to about 1 over all hosts."""
+def _host_scores(judged: DataFrame, tolerance: float, damping: float) -> DataFrame:
+    """Trust and distrust of each host; each sums to 1 over all hosts, if it has seeds.
+
+    The score of a host without further links returns to the seeds. That only
+    scales all scores alike, so they are brought to a sum of 1 at the end.
+    """
     hosts = judged.where("host != ''")
     outward = hosts.select(F.col("host").alias("source"), F.explode("targets").alias("target"))
     outward = outward.select("source", _lower(F.col("target")).alias("target"))
@@ -104,16 +110,20 @@ def _host_scores(judged: DataFrame, rounds: int, damping: float) -> DataFrame:
         seeds.join(F.broadcast(totals), "kind").select("kind", "host", (F.col("n") / F.col("total")).alias("score")),
         "seeds",
     )
-    scores = seeds
-    restart = seeds.withColumn("score", (1 - damping) * F.col("score"))
-    for turn in range(rounds):
-        arriving = scores.withColumnRenamed("host", "source").join(flows, ["kind", "source"])
-        arriving = arriving.select(
-            "kind", F.col("target").alias("host"), (damping * F.col("score") * F.col("share")).alias("score")
+    moving, parts, share = seeds, [seeds], 1.0
+    while share > tolerance:
+        arriving = moving.withColumnRenamed("host", "source").join(flows, ["kind", "source"])
+        arriving = arriving.select("kind", F.col("target").alias("host"), (damping * F.col("score") * F.col("share")).alias("score"))
+        moving, found = materialize_observed(
+            arriving.groupBy("kind", "host").agg(F.sum("score").alias("score")), "moving-trust", {"sum": F.sum("score")}
         )
-        scores = restart.union(arriving).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if turn % 5 == 4:
-            scores = materialize(scores, "host-scores")
+        parts.append(moving)
+        # What moves now will bring at most this much more, of a total of at least 1.
+        share = (found["sum"] or 0.0) / (1 - damping)
+    scores = reduce(DataFrame.union, parts).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+    scores = materialize(scores, "host-scores")
+    totals = scores.groupBy("kind").agg(F.sum("score").alias("total"))
+    scores = scores.join(F.broadcast(totals), "kind").withColumn("score", F.col("score") / F.col("total"))
     return scores.groupBy("host").agg(
         F.sum(F.when(F.col("kind") == ALLOW, F.col("score"))).alias("trust"),
         F.sum(F.when(F.col("kind") == BLOCK, F.col("score"))).alias("distrust"),

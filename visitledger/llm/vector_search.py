@@ -107,6 +107,7 @@ def _tile_search(k: int, scale: float, width: int) -> Callable[[pa.Table, pa.Tab
     def search(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         if not queries.num_rows or not candidates.num_rows:
             return schema.empty_table()
+        candidates = candidates.sort_by("other_id")  # of equal scores, the first then have the smallest ids
         query_ids, ids = queries["id"].to_numpy(), candidates["other_id"].to_numpy()
         left = np.floor(scale * as_matrix(queries["vector"], width))
         right = np.floor(scale * as_matrix(candidates["other_vector"], width))
@@ -115,15 +116,10 @@ def _tile_search(k: int, scale: float, width: int) -> Callable[[pa.Table, pa.Tab
             left, right = left.astype(np.float32), right.astype(np.float32)
         scores = left @ right.T
         scores[query_ids[:, None] == ids[None, :]] = -np.inf
-        take = min(k, len(ids))
-        floor = np.partition(scores, len(ids) - take, axis=1)[:, len(ids) - take]
-        row, col = np.nonzero((scores >= floor[:, None]) & (scores > -np.inf))
+        row, col = _best_places(scores, min(k, len(ids)))
         cost = -np.clip(scores[row, col].astype(np.float64), -(2.0**62), 2.0**62).astype(np.int64)
         order = np.lexsort((ids[col], cost, row))
         row, col, cost = row[order], col[order], cost[order]
-        first = np.searchsorted(row, np.arange(len(query_ids) + 1))
-        keep = np.arange(len(row)) - first[row] < k
-        row, col, cost = row[keep], col[keep], cost[keep]
         offsets = np.searchsorted(row, np.arange(len(query_ids) + 1)).astype(np.int32)
         matches = pa.StructArray.from_arrays([pa.array(cost), pa.array(ids[col])], ["cost", "id"])
         shard = np.full(len(query_ids), candidates["shard"][0].as_py(), dtype=np.int32)
@@ -133,3 +129,24 @@ def _tile_search(k: int, scale: float, width: int) -> Callable[[pa.Table, pa.Tab
         )
 
     return search
+
+
+def _best_places(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of the k greatest scores of each row, of ties the first; -inf never counts.
+
+    However many scores tie with the k-th, no more than k places per row are held.
+    """
+    least = np.partition(scores, scores.shape[1] - k, axis=1)[:, scores.shape[1] - k]
+    row, col = np.nonzero(scores > least[:, None])
+    rows, cols = [row], [col]
+    missing = k - np.bincount(row, minlength=len(scores))
+    tied = scores == least[:, None]
+    open_rows = np.flatnonzero((missing > 0) & (least > -np.inf))
+    while len(open_rows):
+        first = tied[open_rows].argmax(axis=1)
+        tied[open_rows, first] = False
+        rows.append(open_rows)
+        cols.append(first)
+        missing[open_rows] -= 1
+        open_rows = open_rows[missing[open_rows] > 0]
+    return np.concatenate(rows), np.concatenate(cols)
