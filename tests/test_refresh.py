@@ -146,3 +146,11 @@ def test_a_stopped_refresh_leaves_the_report_before(spark, workdir, monkeypatch,
     monkeypatch.undo()
     report.refresh_all(feed_df(spark, feed_rows()[:1]), dimension(spark), folder, PARAMS)
     assert len(snapshot(spark, folder)[report.DETAIL_TABLE]) == 1
+
+
+def test_audit_as_pairs_has_every_value_as_text(spark):
+    audit = {f.name: None for f in report.AUDIT_SCHEMA.fields}
+    frame = spark.createDataFrame([tuple(audit.values())], report.AUDIT_SCHEMA).withColumn("Percentil90_Receita", F.lit(1.5))
+    pairs = [tuple(r) for r in report.audit_pairs(frame).collect()]
+    assert [p[0] for p in pairs] == frame.columns
+    assert dict(pairs) == {**audit, "Percentil90_Receita": "1.5"}

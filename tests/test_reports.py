@@ -148,3 +148,15 @@ def test_customer_history_spans_all_years_of_a_series(spark):
         ("1 – N/A", 2024): (Decimal("2"), 1, "2024-05", "2024-05"),
         ("N/A – N/A", 2024): (Decimal("3"), 1, "2024-05", "2024-05"),
     }
+
+
+def test_distinct_customers_are_close_to_exact(spark):
+    days = [dt.date(2024, 1, 5), dt.date(2024, 2, 5)]
+    rows = [row(days[i % 2], customer=str(i % 700), insurer="Alfa") for i in range(2800)]
+    rows += [row(days[0], customer=None, insurer=None), row(days[0], customer="1", insurer=None)]
+    got = {(r["Mes"], r["Operadora"]): r for r in reports.approx_distinct_customers(detail(spark, rows)).collect()}
+    assert {key: r["linhas"] for key, r in got.items()} == {
+        ("2024-01", "Alfa"): 1400, ("2024-02", "Alfa"): 1400, ("2024-01", None): 2
+    }
+    assert got["2024-01", None]["clientes"] == 1  # a null is no customer
+    assert all(abs(got[m, "Alfa"]["clientes"] - 350) <= 18 for m in ("2024-01", "2024-02"))
