@@ -1,10 +1,14 @@
 import os
+import random
+import re
+from types import SimpleNamespace
 
 import numpy as np
 from tokenizers import Tokenizer
 
 from tests.llm.odd_rows import DOCUMENTS, documents
-from visitledger.llm.packing import pack_documents
+from visitledger.llm.byte_bpe import TextEncoder, VocabularyFiles
+from visitledger.llm.packing import _document_ids, pack_documents
 
 SPACES = "a  b   c \n d\t e   f  \n\n g's  I'll <|endoftext|> 12 3  "
 
@@ -40,5 +44,23 @@ def test_a_million_line_ends_and_a_text_in_parts(spark):
         assert np.frombuffer(piece.token_ids, dtype="<u4").tolist() == [*wanted, 1]
 
 
+def test_a_text_of_many_words_is_encoded_in_one_call():
+    encoder, calls = TextEncoder(VocabularyFiles.read()), []
+    encode = encoder.short.encode_ordinary
+    encoder.short = SimpleNamespace(encode_ordinary=lambda text: calls.append(text) or encode(text))
+    text = " ".join(f"word{i}," for i in range(5000))
+    assert _document_ids(text, encoder, {}, re.compile("((?!))")) == encode(text)
+    assert calls == [text]
+
+
+def test_white_space_is_split_as_the_vocabulary_does():
+    encoder = TextEncoder(VocabularyFiles.read())
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    chance = random.Random(5)
+    for _ in range(3000):
+        text = "".join(chance.choices([" ", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "\u200b", "a", "7", "'s", "."], k=12))
+        assert encoder.encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_empty_table(spark):
     assert pack_documents(documents(spark).limit(0)).count() == 0

@@ -1,4 +1,4 @@
-"""Byte-level BPE of one word at a time, whatever its length."""
+"""Byte-level BPE of texts, whatever the length of their words."""
 
 from __future__ import annotations
 
@@ -13,10 +13,14 @@ from pathlib import Path
 import tiktoken
 from tokenizers import Tokenizer
 
-# How the vocabulary's texts are split before byte pairs merge.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The faster encoder fails on runs of about a million spaces or line ends.
+# How the vocabulary's texts are split before byte pairs merge, if each run of white space that goes on
+# to a visible character is cut before its last one. Without looking ahead the split is twice as fast.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
+WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+BEFORE_LAST_SPACE = re.compile(rf"[{WHITE}](?=[{WHITE}][^{WHITE}])")
+# The faster encoder takes too long over words of a million characters.
 LONG_WORD = 10_000
+LONG_RUN = re.compile(rf"(?<!\s)\s{{{LONG_WORD}}}|(?<!\S)\S{{{LONG_WORD}}}")
 # Characters of a text whose words are in memory at a time.
 PART_CHARS = 1 << 20
 
@@ -41,8 +45,8 @@ class VocabularyFiles:
         return {token["content"]: token["id"] for token in json.loads(self.tokenizer)["added_tokens"]}
 
 
-class WordEncoder:
-    """Token ids of words; texts of special tokens are ordinary text."""
+class TextEncoder:
+    """Token ids of texts; those of special tokens are ordinary text."""
 
     def __init__(self, files: VocabularyFiles):
         self.files = files
@@ -50,13 +54,17 @@ class WordEncoder:
         self.short = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens={})
         self.long: Tokenizer | None = None
 
-    def encode(self, word: str) -> list[int]:
-        if len(word) < LONG_WORD:
-            return self.short.encode_ordinary(word)
+    def encode(self, text: str) -> list[int]:
+        if len(text) < LONG_WORD or not LONG_RUN.search(text):
+            ids, begin = [], 0
+            for space in BEFORE_LAST_SPACE.finditer(text):
+                ids += self.short.encode_ordinary(text[begin : space.end()])
+                begin = space.end()
+            return ids + self.short.encode_ordinary(text[begin:])
         if self.long is None:
             self.long = Tokenizer.from_str(self.files.tokenizer.decode())
             self.long.encode_special_tokens = True
-        return self.long.encode(word, add_special_tokens=False).ids
+        return self.long.encode(text, add_special_tokens=False).ids
 
 
 def parts(text: str, word_start: re.Pattern) -> Iterator[str]:

@@ -12,15 +12,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitledger.llm.byte_bpe import VocabularyFiles, WordEncoder, parts
+from visitledger.llm.byte_bpe import TextEncoder, VocabularyFiles, parts
 from visitledger.session import materialize
 
 # Byte-level BPE never merges across a space that precedes a visible character.
 WORD_START = re.compile(r"(?= \S)")
 BATCH_DOCS = 200
-# A task keeps the ids of words with this many characters together, but of no very long word.
-CACHED_CHARS = 2_000_000
-LONGEST_CACHED_WORD = 100
 
 
 def pack_documents(
@@ -76,13 +73,18 @@ def _tokenize(files: VocabularyFiles, end_token: int) -> Callable[[Iterator[pa.R
     special_token = re.compile("(" + ("|".join(map(re.escape, sorted(special, key=len, reverse=True))) or "(?!)") + ")")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _Words(WordEncoder(files), special, end_token)
+        encoder = TextEncoder(files)
+        small = max(*encoder.ranks.values(), *special.values(), end_token) < 2**16
+        kind = np.dtype("<u2" if small else "<u4")
         part, place = TaskContext.get().partitionId(), 0
         for batch in batches:
             for first in range(0, batch.num_rows, BATCH_DOCS):
                 some = batch.slice(first, BATCH_DOCS)
-                ids = [words.ids(text.as_py() or "", special_token) for text in some.column("text")]
-                counts = np.array([len(x) for x in ids], dtype=np.int64) // words.kind.itemsize
+                ids = []
+                for text in some.column("text"):
+                    found = _document_ids(text.as_py() or "", encoder, special, special_token)
+                    ids.append(struct.pack(f"<{len(found) + 1}{kind.char}", *found, end_token))
+                counts = np.array([len(x) for x in ids], dtype=np.int64) // kind.itemsize
                 places = place + np.cumsum(counts) - counts
                 place += int(counts.sum())
                 yield pa.RecordBatch.from_arrays(
@@ -99,39 +101,16 @@ def _tokenize(files: VocabularyFiles, end_token: int) -> Callable[[Iterator[pa.R
     return run
 
 
-class _Words(dict[str, bytes]):
-    """Token ids of the words met so far, as bytes that can be joined."""
-
-    def __init__(self, encoder: WordEncoder, special: dict[str, int], end_token: int):
-        self.encoder = encoder
-        small = max(*encoder.ranks.values(), *special.values(), end_token) < 2**16
-        self.kind = np.dtype("<u2" if small else "<u4")
-        self.special = {token: self._bytes([number]) for token, number in special.items()}
-        self.end = self._bytes([end_token])
-        self.chars = 0
-        self.update(self.special)
-
-    def _bytes(self, ids: list[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}{self.kind.char}", *ids)
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._bytes(self.encoder.encode(word))
-        if len(word) <= LONGEST_CACHED_WORD:
-            self.chars += len(word)
-            self[word] = ids
-        return ids
-
-    def ids(self, text: str, special_token: re.Pattern) -> bytes:
-        """All token ids of a text and the end token."""
-        if self.chars > CACHED_CHARS:
-            self.clear()
-            self.update(self.special)
-            self.chars = 0
-        found = []
-        for ordinary in special_token.split(text):
-            for part in parts(ordinary, WORD_START):
-                found.append(b"".join(map(self.__getitem__, WORD_START.split(part))))
-        return b"".join([*found, self.end])
+def _document_ids(text: str, encoder: TextEncoder, special: dict[str, int], special_token: re.Pattern) -> list[int]:
+    """The token ids of a text; every other part of it is a special token."""
+    ids = []
+    for place, some in enumerate(special_token.split(text)):
+        if place % 2:
+            ids.append(special[some])
+        else:
+            for part in parts(some, WORD_START):
+                ids += encoder.encode(part)
+    return ids
 
 
 def _cut(begins: dict[int, int], sequence_tokens: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitledger.llm.byte_bpe import VocabularyFiles, WordEncoder
+from visitledger.llm.byte_bpe import VocabularyFiles, TextEncoder
 from visitledger.session import materialize
 
 # Neither vocabulary has a token that goes on past a visible character into a space.
@@ -139,7 +139,7 @@ class _Words:
     """The alignment of single words, which a document's words then add up to."""
 
     def __init__(self, files: VocabularyFiles, model: bytes):
-        self.a = WordEncoder(files)
+        self.a = TextEncoder(files)
         self.a_bytes = np.zeros(max(self.a.ranks.values()) + 1, dtype=np.int64)
         for token, rank in self.a.ranks.items():
             self.a_bytes[rank] = len(token)
