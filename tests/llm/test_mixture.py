@@ -1,10 +1,11 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.odd_rows import documents
 from visitledger.llm import mixture
-from visitledger.llm.mixture import _rake, keep_sampled, sample_to_targets
+from visitledger.llm.mixture import _rake, fit_topics, keep_sampled, sample_to_targets
 
 
 def test_raking_meets_all_margins():
@@ -43,3 +44,15 @@ def test_many_sources_keep_their_names_and_targets(spark, monkeypatch):
     monkeypatch.setattr(mixture, "MAX_LOCAL_CELLS", 0)
     again = {r.doc_id: r.probability for r in sample_to_targets(docs, targets, keep=0.8, rounds=3).collect()}
     assert again == pytest.approx({i: r.probability for i, r in found.items()})
+
+
+def test_topics_are_fitted_on_every_text(spark):
+    rows = [(i, f"red green blue {'red ' * (i % 5)}", "en", "a") for i in range(6000)]
+    rows += [(6000, "one two three", "en", "a"), (6001, "one two three four", "en", "a"), (6002, None, "en", "a"), (6003, "", "en", "a")]
+    docs = documents(spark, rows)
+    centres = fit_topics(docs.repartition(3), topics=2)
+    rare, _ = mixture._profiles(pa.array(["one two three", "one two three four"]))
+    mean = rare.sum(axis=0) / np.linalg.norm(rare.sum(axis=0))
+    assert (centres @ mean).max() == pytest.approx(1, abs=1e-6)
+    assert np.array_equal(centres, fit_topics(docs.orderBy("text").coalesce(1), topics=2))
+    assert len(fit_topics(docs.where("doc_id < 6000"), topics=8)) == 5

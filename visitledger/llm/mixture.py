@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -13,39 +13,87 @@ from pyspark.sql import functions as F
 from visitledger.session import materialize
 
 PROFILE_SIZE = 256
+# Stored profiles are whole numbers of this length; nearer ones than SAME_PROFILE count as one.
+PROFILE_UNIT = 50_000
+SAME_PROFILE = 1 - 1e-8
 MAX_LOCAL_CELLS = 100_000
 
 
-def fit_topics(docs: DataFrame, topics: int = 8, fit_docs: int = 2000, text_column: str = "text") -> np.ndarray:
+def fit_topics(docs: DataFrame, topics: int = 8, text_column: str = "text", rounds: int = 20) -> np.ndarray:
     """Centres of the topics, clusters of texts with similar words.
 
-    Fits k-means on the word profiles of about ``fit_docs`` whole texts chosen
-    by hash. Fewer different profiles give fewer topics, but at least one.
+    Fits k-means on the word profiles of all texts, in passes over them. It starts from
+    profiles that are far apart. Fewer different profiles give fewer topics, but at
+    least one. The order and the partitions of the texts make no difference.
     """
-    texts = docs.select(F.col(text_column).alias("text")).where("text is not null")
-    share = min(1.0, fit_docs / max(1, texts.count()))
-    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * share)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            profiles, _ = _profiles(batch.column("text"))
-            yield pa.RecordBatch.from_arrays([pa.array(list(profiles), pa.list_(pa.float64()))], names=["profile"])
-
-    found = chosen.mapInArrow(run, "profile array<double>").toArrow()["profile"].to_pylist()
-    points = np.unique(np.array([np.zeros(PROFILE_SIZE), *found]), axis=0)[1:]
-    if len(points) <= topics:
-        return points if len(points) else np.zeros((1, PROFILE_SIZE))
-    centres = points[:1]
-    while len(centres) < topics:  # start from points that are far apart
-        centres = np.vstack([centres, points[(points @ centres.T).max(axis=1).argmin()]])
-    for _ in range(20):
-        nearest = (points @ centres.T).argmax(axis=1)
-        sums = np.array([points[nearest == k].sum(axis=0) for k in range(topics)])
-        sizes = np.linalg.norm(sums, axis=1, keepdims=True)
-        centres = np.where(sizes > 0, sums / np.maximum(sizes, 1e-12), centres)
+            profiles, counts = _profiles(batch.column("text"))
+            whole = np.rint(profiles[counts > 0] * PROFILE_UNIT).astype("<u2")
+            yield pa.RecordBatch.from_arrays([pa.array([row.tobytes() for row in whole], pa.binary())], names=["profile"])
+
+    texts = docs.select(F.col(text_column).alias("text")).where("text is not null")
+    profiles = materialize(texts.mapInArrow(run, "profile binary"), "profiles")
+    centres = np.zeros((0, PROFILE_SIZE))
+    while len(centres) < topics:
+        farthest = profiles.mapInArrow(_farthest(centres), "nearness double, profile binary")
+        found = farthest.orderBy("nearness", "profile").first()
+        if found is None or found.nearness > SAME_PROFILE:
+            return centres if len(centres) else np.zeros((1, PROFILE_SIZE))
+        centres = np.vstack([centres, _unit(np.frombuffer(found.profile, dtype="<u2").astype(float)[None])])
+    for _ in range(rounds):
+        parts = profiles.mapInArrow(_sums(centres), "topic int, bucket int, total long")
+        sums = np.zeros(centres.shape)
+        for topic, bucket, total in parts.groupBy("topic", "bucket").agg(F.sum("total")).collect():
+            sums[topic, bucket] = total
+        moved = np.where(sums.any(axis=1, keepdims=True), _unit(sums), centres)
+        if np.array_equal(moved, centres):
+            break
+        centres = moved
     return centres
 
 
+def _unit(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
+
+
+def _stored_profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        if batch.num_rows:
+            yield np.frombuffer(b"".join(batch.column("profile").to_pylist()), dtype="<u2").reshape(-1, PROFILE_SIZE)
+
+
+def _farthest(centres: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The profile of each batch that is least like any centre; of equal ones the first by its bytes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for profiles in _stored_profiles(batches):
+            # Rounded, as the last digits depend on how many rows are multiplied at once.
+            nearness = (_unit(profiles.astype(float)) @ centres.T).max(axis=1, initial=0).round(9)
+            least = nearness.min()
+            profile = min(row.tobytes() for row in profiles[nearness == least])
+            yield pa.RecordBatch.from_arrays([pa.array([least]), pa.array([profile], pa.binary())], names=["nearness", "profile"])
+
+    return run
+
+
+def _sums(centres: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Add up the profiles nearest to each centre, in whole numbers, whose order makes no difference."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(centres.shape, dtype=np.int64)
+        for profiles in _stored_profiles(batches):
+            nearest = (profiles @ centres.T).round(4).argmax(axis=1)
+            for topic in range(len(centres)):
+                sums[topic] += profiles[nearest == topic].sum(axis=0, dtype=np.int64)
+        topic, bucket = np.nonzero(sums)
+        columns = [pa.array(topic.astype(np.int32)), pa.array(bucket.astype(np.int32)), pa.array(sums[topic, bucket])]
+        yield pa.RecordBatch.from_arrays(columns, names=["topic", "bucket", "total"])
+
+    return run
+
+
 def _profiles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Relative word frequencies in hashed buckets, as unit vectors, and word counts."""
     profiles, counts = np.zeros((len(texts), PROFILE_SIZE)), np.zeros(len(texts), dtype=np.int64)
