@@ -14,11 +14,11 @@ import tiktoken
 from tokenizers import Tokenizer
 
 # How the vocabulary's texts are split before byte pairs merge, if each run of white space that goes on
-# to a visible character is cut before its last one. Without looking ahead the split is twice as fast.
+# to a visible character is cut before its last one. Without looking ahead the split is faster.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"""
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 BEFORE_LAST_SPACE = re.compile(rf"[{WHITE}](?=[{WHITE}][^{WHITE}])")
-# The faster encoder takes too long over words of a million characters.
+# Texts with a longer run go to the other encoder: with look-ahead, the faster one failed on a million line ends.
 LONG_WORD = 10_000
 LONG_RUN = re.compile(rf"(?<!\s)\s{{{LONG_WORD}}}|(?<!\S)\S{{{LONG_WORD}}}")
 # Characters of a text whose words are in memory at a time.
