@@ -1,10 +1,12 @@
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.feed_rows import feed_df, feed_row
-from visitledger.operators.store import LoadRejected
+from tests.plans import plan_text
+from visitledger.operators.store import LoadRejected, staged_rows, store_batch
 from visitledger.plans import loader, report
 from visitledger.plans.params import ReportParams
 from visitledger.schema import STORE_SCHEMA
@@ -77,6 +79,22 @@ def test_counts_of_feeds_without_kept_records(spark):
     assert visits.count() == 0 and counters == zero | {"rows": 2, "invalid": 2, "files": 1}
 
 
+def test_records_reach_their_visit_before_any_task_sorts_them(spark, monkeypatch):
+    plans = [plan_text(store_batch(staged_rows(feed_df(spark, feed_rows()))))]
+    write = report.materialize_observed
+
+    def noted(df, *args):
+        plans.append(plan_text(df))
+        return write(df, *args)
+
+    monkeypatch.setattr(report, "materialize_observed", noted)
+    report.latest_visits(feed_df(spark, feed_rows()), PARAMS)
+    assert len(plans) == 2
+    for plan in plans:  # operators are numbered from the scan up
+        steps = re.findall(r"^\(\d+\) (\w+)", plan, re.M)
+        assert steps.count("Exchange") == 1 and steps.index("Exchange") < steps.index("Sort")
+
+
 def test_failed_merge_writes_the_audit_then_raises(spark, workdir):
     store = empty_store(spark, f"{workdir}/store")
     folder = f"{workdir}/report"
