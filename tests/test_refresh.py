@@ -95,6 +95,14 @@ def test_records_reach_their_visit_before_any_task_sorts_them(spark, monkeypatch
         assert steps.count("Exchange") == 1 and steps.index("Exchange") < steps.index("Sort")
 
 
+def test_runs_of_past_years_share_their_parsed_records(spark, workdir, monkeypatch):
+    feeds = []
+    monkeypatch.setattr(report, "refresh_all", lambda feed, *_, **more: feeds.append((feed, more)))
+    store = StoredFactTable(spark, f"{workdir}/store")
+    report.refresh_by_year(feed_df(spark, feed_rows()), dimension(spark), f"{workdir}/report", PARAMS, store)
+    assert feeds and all(dict(feed.dtypes)["Data"] == "date" and more == {"parsed": True} for feed, more in feeds)
+
+
 def test_failed_merge_writes_the_audit_then_raises(spark, workdir):
     store = empty_store(spark, f"{workdir}/store")
     folder = f"{workdir}/report"
