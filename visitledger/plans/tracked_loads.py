@@ -55,9 +55,10 @@ class TrackedLoads:
         """Merge feed records into the store; ``quarantine`` as in ``set_aside_misfits``."""
         name, number = self._next("load")
         fitting, _ = set_aside_misfits(feed, quarantine)
+        fitting = fitting.drop("received_at")
         rows = fitting.withColumns({"ClienteId": integer_customer(), "number": F.lit(number)})
         rows.write.parquet(f"{self.folder}/{name}/rows")
-        batch = materialize(store_batch(fitting), "batch")
+        batch = materialize(store_batch(fitting).select(*KEY_COLUMNS, *VALUE_COLUMNS), "batch")
         stored = self.store.read()
         before = stored.join(batch, same_key(stored, batch), "left_semi")
         before.withColumn("number", F.lit(number)).write.parquet(f"{self.folder}/{name}/before")
@@ -78,9 +79,8 @@ class TrackedLoads:
         rows = self._read(self._names("load"), "/rows")
         taken = rows.join(withdrawn, "file_name", "left_semi")
         n_files, n_records = taken.agg(F.count_distinct("file_name"), F.count("*")).first()
-        left = materialize(self._what_is_left(rows, taken, [*self._names("withdrawal"), name]), "left")
-
-        months = [r[0] for r in left.select(month_start("Data")).distinct().collect()]
+        months = [r[0] for r in taken.select(month_start("Data")).distinct().collect()]
+        left = materialize(self._what_is_left(rows, taken, months, [*self._names("withdrawal"), name]), "left")
         stored = self.store.read_months(months)
         s, l = stored.alias("s"), left.alias("l")
         differs = reduce(lambda a, b: a | b, [~F.col(f"s.{c}").eqNullSafe(F.col(f"l.value.{c}")) for c in VALUE_COLUMNS])
@@ -105,19 +105,23 @@ class TrackedLoads:
             n_files, n_records, visits.where("acao is not null").select(*KEY_COLUMNS, "acao", "Receita_antes", after)
         )
 
-    def _what_is_left(self, rows: DataFrame, taken: DataFrame, withdrawals: list[str]) -> DataFrame:
-        """For each key of the rows taken, the ``value`` it has without all withdrawn files; null if none."""
+    def _what_is_left(self, rows: DataFrame, taken: DataFrame, months: list, withdrawals: list[str]) -> DataFrame:
+        """For each key of the rows taken, the ``value`` it has without all withdrawn files; null if none.
+
+        ``months`` are those of the rows taken; no other rows can have their keys.
+        """
+        near = month_start("Data").isin(months)
         last_withdrawn = self._read(withdrawals).groupBy("file_name").agg(F.max("number").alias("withdrawn"))
         value = F.struct(*VALUE_COLUMNS)
         stays = F.col("withdrawn").isNull() | (F.col("withdrawn") < F.col("number"))
-        loaded = rows.join(last_withdrawn, "file_name", "left").select(
+        loaded = rows.where(near).join(last_withdrawn, "file_name", "left").select(
             *KEY_COLUMNS,
             F.col("number").alias("loaded"),
             F.when(stays, F.struct("number", feed_read_order().alias("order"))).alias("place"),
             value.alias("value"),
         )
         before = self._read(self._names("load"), "/before")
-        before = before.select(*KEY_COLUMNS, F.col("number").alias("replaced"), value.alias("before"))
+        before = before.where(near).select(*KEY_COLUMNS, F.col("number").alias("replaced"), value.alias("before"))
         original = F.when(F.min("replaced") == F.min("loaded"), F.min_by("before", "replaced"))
         return (
             loaded.unionByName(before, allowMissingColumns=True)
