@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.feed_rows import feed_df, feed_row
 from tests.plans import plan_text
+from visitledger import session
 from visitledger.operators.store import LoadRejected, staged_rows, store_batch
 from visitledger.plans import loader, report
 from visitledger.plans.params import ReportParams
@@ -95,6 +96,36 @@ def test_records_reach_their_visit_before_any_task_sorts_them(spark, monkeypatch
         assert steps.count("Exchange") == 1 and steps.index("Exchange") < steps.index("Sort")
 
 
+def test_more_records_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 2)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    write, tasks = report.materialize_observed, []
+
+    def noted(df, *args):
+        tasks.extend(re.findall(r"hashpartitioning\(.*, (\d+)\), REPARTITION", plan_text(df)))
+        return write(df, *args)
+
+    monkeypatch.setattr(report, "materialize_observed", noted)
+    for n in (10, 60):
+        visits, _ = report.latest_visits(feed_df(spark, [feed_row("a.csv", i, ClienteId=str(i)) for i in range(n)]), PARAMS)
+        assert visits.count() == n
+    assert tasks == [before, "30"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_sizes_that_a_session_sets_finer_are_kept(spark):
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(name)
+    try:
+        for size, within in (("1m", "1m"), ("2GB", str(session.TASK_BYTES[name]))):
+            spark.conf.set(name, size)
+            with session.small_tasks(spark):
+                assert spark.conf.get(name) == within
+            assert spark.conf.get(name) == size
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_runs_of_past_years_share_their_parsed_records(spark, workdir, monkeypatch):
     feeds = []
     monkeypatch.setattr(report, "refresh_all", lambda feed, *_, **more: feeds.append((feed, more)))
