@@ -1,14 +1,18 @@
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.feed_rows import feed_df, feed_row
+from tests.plans import plan_text
+from visitledger import session
 from visitledger.operators import store as ops
 from visitledger.operators.dedup import IGNORE_CASE, dedup_keep_last
 from visitledger.plans import landing, loader
 from visitledger.schema import STORE_SCHEMA
+from visitledger.sources import store as store_files
 from visitledger.sources.store import StoredFactTable
 
 T1 = dt.datetime(2027, 1, 1, 0, 0, 0)
@@ -54,6 +58,24 @@ def test_upsert_updates_inserts_and_keeps_ids(spark, workdir):
     assert {r["ClienteId"]: r["LoadDate"] for r in again} == {1: T2, 2: T2, 3: OLD, 4: T2}
 
 
+def test_merges_of_more_rows_run_in_more_tasks(spark, workdir, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 1)
+    write, tasks = store_files.materialize, []
+
+    def noted(df, name):
+        tasks.append(set(re.findall(r"hashpartitioning\(.*, (\d+)\)", plan_text(df))))
+        return write(df, name)
+
+    monkeypatch.setattr(store_files, "materialize", noted)
+    table = StoredFactTable(spark, f"{workdir}/store")
+    loader.seed_store(table, stored_rows(spark))
+    feed = feed_df(spark, [feed_row("b.csv", i, ClienteId=str(i)) for i in range(1, 21)])
+    loader.bulk_load(feed, table, "merge", T1)
+    assert tasks == [{"22"}]  # 20 staged rows and the 2 stored ones of their month
+    after = table.read()
+    assert after.count() == after.select("Id").distinct().count() == 21
+
+
 def test_merge_preview_statuses(spark):
     batch = ops.store_batch(ops.staged_rows(batch_feed(spark)))
     summary = {r["status"]: r["linhas"] for r in ops.merge_change_summary(stored_rows(spark), batch).collect()}

@@ -17,7 +17,7 @@ from visitledger.operators.mapping import map_values_lookup
 from visitledger.operators.store import misfit_reason, pending_changes, staged_rows, store_batch
 from visitledger.plans.params import ReportParams
 from visitledger.plans.report import RefreshResult, refresh_all
-from visitledger.session import materialize, materialize_observed
+from visitledger.session import materialize, materialize_observed, small_tasks
 from visitledger.sources.blobs import feed_records
 from visitledger.sources.store import StoredFactTable
 
@@ -102,7 +102,8 @@ def load_from_files(
     read = Observation("records")
     feed = feed_records(files, delimiters).observe(read, F.count(F.lit(1)).alias("rows"))
     fitting, counts = set_aside_misfits(feed, quarantine)
-    last = store_batch(fitting, collation=store.collation)
-    batch, persisted = materialize_observed(last, "batch", {"rows": F.count(F.lit(1))})
+    with small_tasks(files.sparkSession, counts["rows"]):
+        last = store_batch(fitting, collation=store.collation)
+        batch, persisted = materialize_observed(last, "batch", {"rows": F.count(F.lit(1))})
     store.merge(batch, run_time)
     return FileLoadReport(read.get["rows"], counts["rows"], counts["misfits"], persisted["rows"])

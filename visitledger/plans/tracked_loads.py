@@ -25,7 +25,7 @@ from visitledger.operators.dedup import feed_read_order
 from visitledger.operators.store import VALUE_COLUMNS, integer_customer, same_key, store_batch
 from visitledger.plans.landing import set_aside_misfits
 from visitledger.schema import KEY_COLUMNS, STORE_COLUMNS
-from visitledger.session import materialize
+from visitledger.session import materialize, small_tasks
 from visitledger.sources.store import StoredFactTable
 
 REMOVED, REVERTED = "removida", "revertida"
@@ -54,11 +54,12 @@ class TrackedLoads:
     def load(self, feed: DataFrame, quarantine: str, run_time: dt.datetime) -> None:
         """Merge feed records into the store; ``quarantine`` as in ``set_aside_misfits``."""
         name, number = self._next("load")
-        fitting, _ = set_aside_misfits(feed, quarantine)
+        fitting, counts = set_aside_misfits(feed, quarantine)
         fitting = fitting.drop("received_at")
         rows = fitting.withColumns({"ClienteId": integer_customer(), "number": F.lit(number)})
         rows.write.parquet(f"{self.folder}/{name}/rows")
-        batch = materialize(store_batch(fitting).select(*KEY_COLUMNS, *VALUE_COLUMNS), "batch")
+        with small_tasks(feed.sparkSession, counts["rows"]):
+            batch = materialize(store_batch(fitting).select(*KEY_COLUMNS, *VALUE_COLUMNS), "batch")
         stored = self.store.read()
         before = stored.join(batch, same_key(stored, batch), "left_semi")
         before.withColumn("number", F.lit(number)).write.parquet(f"{self.folder}/{name}/before")
