@@ -13,6 +13,7 @@ from visitledger.operators.dedup import IGNORE_CASE, dedup_keep_last
 from visitledger.plans import landing, loader
 from visitledger.schema import STORE_SCHEMA
 from visitledger.sources import store as store_files
+from visitledger.sources.manifest import PublishedFolder
 from visitledger.sources.store import StoredFactTable
 
 T1 = dt.datetime(2027, 1, 1, 0, 0, 0)
@@ -76,6 +77,16 @@ def test_merges_of_more_rows_run_in_more_tasks(spark, workdir, monkeypatch):
     assert after.count() == after.select("Id").distinct().count() == 21
 
 
+def test_a_large_month_is_written_by_several_tasks(spark, workdir, monkeypatch):
+    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    monkeypatch.setitem(session.TASK_BYTES, advisory, 20_000)
+    rows = spark.range(0, 40_000, 1, 8).select(F.lit(D1).alias("Data"), F.xxhash64("id").alias("v"))
+    files = PublishedFolder(spark, f"{workdir}/months")
+    (folder,) = files.write_by_month(rows)["2024-01-01"]
+    written = spark.read.parquet(f"{files.path}/{folder}")
+    assert written.count() == 40_000 and len(written.inputFiles()) > 4
+
+
 def test_merge_preview_statuses(spark):
     batch = ops.store_batch(ops.staged_rows(batch_feed(spark)))
     summary = {r["status"]: r["linhas"] for r in ops.merge_change_summary(stored_rows(spark), batch).collect()}
