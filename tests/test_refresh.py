@@ -126,6 +126,20 @@ def test_sizes_that_a_session_sets_finer_are_kept(spark):
         spark.conf.set(name, before)
 
 
+def test_report_tables_are_written_in_tasks_for_the_size_of_the_feed(spark, workdir, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 1)
+    write, tasks = report.write_reports, []
+
+    def noted(*args):
+        tasks.append(spark.conf.get("spark.sql.shuffle.partitions"))
+        return write(*args)
+
+    monkeypatch.setattr(report, "write_reports", noted)
+    feed = feed_df(spark, [feed_row("a.csv", i, ClienteId=str(i)) for i in range(12)])
+    report.refresh_all(feed, dimension(spark), f"{workdir}/report", PARAMS)
+    assert tasks == ["12"]
+
+
 def test_runs_of_past_years_share_their_parsed_records(spark, workdir, monkeypatch):
     feeds = []
     monkeypatch.setattr(report, "refresh_all", lambda feed, *_, **more: feeds.append((feed, more)))
