@@ -1,6 +1,8 @@
 import math
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.odd_rows import DOCUMENTS, documents
@@ -42,3 +44,21 @@ def test_the_order_of_words_counts(spark):
 
 def test_empty_table(spark):
     assert score_documents(documents(spark).limit(0)).count() == 0
+
+
+def test_memory_does_not_grow_with_the_vocabulary():
+    def batches(count):
+        for b in range(count):
+            texts = [" ".join(f"word{b}x{d}x{w}" for w in range(100)) for d in range(100)]
+            yield pa.RecordBatch.from_pydict({"text": texts})
+
+    def peak(count):
+        tracemalloc.start()
+        try:
+            for _ in language_model._count_grams(batches(count)):
+                pass
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(12) < 1.5 * peak(2)

@@ -22,7 +22,6 @@ from visitledger.session import materialize
 MAX_FREQUENT = 500_000
 MAX_FILTER_BITS = 1 << 29
 MAX_BROADCAST_WORDS = 500_000
-MAX_CACHED_WORDS = 300_000
 DOCS_AT_ONCE = 1000
 
 
@@ -156,31 +155,22 @@ class Lookup:
         return gains, ~known & (listed == 1)
 
 
-class _Hasher:
-    """Hashes the words of texts, each distinct word once."""
+def _word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and the number of words of each text.
 
-    def __init__(self) -> None:
-        self.known: dict[str, int] = {}
-
-    def __call__(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of all words in order, and the number of words of each text."""
-        documents = [(text or "").lower().split() for text in texts]
-        if len(self.known) > MAX_CACHED_WORDS:
-            self.known.clear()
-        for word in {w for words in documents for w in words if w not in self.known}:
-            self.known[word] = xxhash.xxh64_intdigest(word)
-        sizes = np.array([len(words) for words in documents], dtype=np.int64)
-        hashes = (self.known[w] for words in documents for w in words)
-        return np.fromiter(hashes, dtype=np.uint64, count=sizes.sum()).view(np.int64), sizes
+    Each text's words are let go before the next, so memory doesn't grow with the vocabulary.
+    """
+    split = ((text or "").lower().split() for text in texts)
+    hashes = [np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=np.uint64, count=len(words)) for words in split]
+    return np.concatenate(hashes).view(np.int64), np.array([len(h) for h in hashes], dtype=np.int64)
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
     """Parts of the batches with their words' hashes, the row of each, and whether a word follows in the same text."""
-    hasher = _Hasher()
     for batch in batches:
         for first in range(0, batch.num_rows, DOCS_AT_ONCE):
             some = batch.slice(first, DOCS_AT_ONCE)
-            words, sizes = hasher(some.column("text").to_pylist())
+            words, sizes = _word_hashes(some.column("text").to_pylist())
             rows = np.repeat(np.arange(len(sizes)), sizes)
             yield some, words, rows, np.flatnonzero(rows[1:] == rows[:-1])
 
@@ -188,12 +178,16 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words (``second`` is null) and pairs of words with their occurrences."""
     for _, words, _, followed in _texts(batches):
-        single, n = np.unique(words, return_counts=True)
-        keys = _pair_keys(words[followed], words[followed + 1])
-        _, place, pair_n = np.unique(keys, return_index=True, return_counts=True)
-        second = pa.concat_arrays([pa.nulls(len(single), pa.int64()), pa.array(words[followed + 1][place])])
+        single, place, n = np.unique(words, return_inverse=True, return_counts=True)
+        # Pairs come out sorted by their first word, which compresses better in the shuffle.
+        pairs, pair_n = np.unique(place[followed] * len(single) + place[followed + 1], return_counts=True)
+        first, second = np.divmod(pairs, max(len(single), 1))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([single, words[followed][place]])), second, pa.array(np.concatenate([n, pair_n]))],
+            [
+                pa.array(np.concatenate([single, single[first]])),
+                pa.concat_arrays([pa.nulls(len(single), pa.int64()), pa.array(single[second])]),
+                pa.array(np.concatenate([n, pair_n])),
+            ],
             names=["first", "second", "n"],
         )
 
